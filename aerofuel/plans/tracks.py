@@ -77,8 +77,10 @@ def interpolate_dynamic(spark: SparkSession, data_dir: str) -> DataFrame:
     return grid.select("flight_id", "event_minute", *INTERPOLATE_DYNAMIC)
 
 
-def airline_records(features: DataFrame, airline: str) -> DataFrame:
-    """Rows of one airline, compared exactly (no trimming or case folding)."""
+def airline_records(features: DataFrame, airline: str | None) -> DataFrame:
+    """Rows of one airline, compared exactly (no trimming or case folding); None keeps all."""
+    if airline is None:
+        return features
     return features.where(F.col("airline_name") == F.lit(airline))
 
 

@@ -4,8 +4,8 @@ The dimension files may repeat a code; a lookup takes the row that comes
 first in file order (lowest ``row_ix``).  Each dimension is therefore
 reduced once to one row per code with ``min_by`` and then joined.  The
 reduced dimensions are small and of bounded size (codes of airports,
-airlines and aircraft types); they are broadcast only after their row count
-is checked against a limit, otherwise Spark plans a shuffle join.
+airlines and aircraft types); they are broadcast only after their size is
+checked against a limit, otherwise Spark plans a shuffle join.
 """
 
 from __future__ import annotations
@@ -16,13 +16,30 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MISSING_CODES = ["", "NA"]  # dimension codes that never match (read as missing)
+BROADCAST_BYTE_LIMIT = 32 * 1024 * 1024
 BROADCAST_ROW_LIMIT = 2_000_000
 
 
-def sized_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast ``df`` only when it has at most ``max_rows`` rows."""
-    n = df.count()
-    return F.broadcast(df) if n <= max_rows else df
+def estimated_bytes(df: DataFrame) -> int | None:
+    """Catalyst's size estimate of ``df`` (from file sizes; no job is run)."""
+    try:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return None
+
+
+def sized_broadcast(df: DataFrame, max_bytes: int = BROADCAST_BYTE_LIMIT,
+                    max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Broadcast ``df`` only when its size is known to be small.
+
+    The planner's estimate (bounded by the files read) decides without a
+    job; when it is unknown or too large the rows are counted, and beyond
+    ``max_rows`` no hint is given so Spark plans a shuffle join.
+    """
+    est = estimated_bytes(df)
+    if est is not None and est <= max_bytes:
+        return F.broadcast(df)
+    return F.broadcast(df) if df.count() <= max_rows else df
 
 
 def usable_code(col: str):

@@ -2,7 +2,6 @@
 
 import json
 
-from pyspark.sql import functions as F
 
 from aerofuel.operators import messages as msg
 from aerofuel.plans import feature_store

@@ -29,7 +29,7 @@ def parsed(value: Column) -> Column:
 
 def _unquote(text: Column) -> Column:
     # Non-numeric numbers (NaN, Infinity) come back quoted from the parser.
-    return F.regexp_replace(text, r'^"(.*)"$', "$1")
+    return F.when(text.startswith('"') & text.endswith('"'), text.substr(F.lit(2), F.length(text) - F.lit(2)))
 
 
 def typed_field(text: Column, dtype: T.DataType) -> Column:
@@ -37,10 +37,10 @@ def typed_field(text: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, T.StringType):
         return text
     if isinstance(dtype, T.DoubleType):
-        v = _unquote(text).try_cast("double")
+        v = F.coalesce(text.try_cast("double"), _unquote(text).try_cast("double"))
         return F.when(~F.isnan(v), v)
     if isinstance(dtype, (T.LongType, T.IntegerType)):
-        as_double = _unquote(text).try_cast("double")
+        as_double = text.try_cast("double")
         integral = F.coalesce(text.try_cast("bigint"),
                               F.when(~F.isnan(as_double) & (F.floor(as_double) == as_double), as_double.cast("bigint")))
         return integral.cast(dtype)
@@ -56,12 +56,15 @@ def decode(messages: DataFrame) -> DataFrame:
     parses as one JSON object; it is usable when in addition none of the
     five key fields is absent or JSON null.
     """
-    j = parsed(F.col("msg_value"))
+    # Parse once into its own column; every later expression reads fields of it.
+    with_json = messages.select("*", parsed(F.col("msg_value")).alias("_j"))
+    j = F.col("_j")
     decodable = j.isNotNull() & j[CORRUPT].isNull()
     flags = [F.when(j[k].isNull(), F.lit(k)) for k in KEY_COLUMNS]
     missing = F.filter(F.array(*flags), lambda x: x.isNotNull())
     record = F.struct(*[typed_field(j[n], t).alias(n) for n, t in FEATURE_FIELDS])
-    return (messages.select("*", decodable.alias("decodable"), missing.alias("_missing"), record.alias("record"))
+    return (with_json.select(*messages.columns, decodable.alias("decodable"), missing.alias("_missing"),
+                             record.alias("record"))
             .select(*messages.columns, "decodable",
                     F.when(F.col("decodable"), F.col("_missing")).alias("missing_keys"),
                     (F.col("decodable") & (F.size("_missing") == 0)).alias("usable"),

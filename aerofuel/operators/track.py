@@ -81,6 +81,20 @@ def fix_steps(kept: DataFrame) -> DataFrame:
     )
 
 
+def trapezoid_steps(kept: DataFrame, cols: Sequence[str], suffix: str = "_step") -> DataFrame:
+    """(previous + current value) / 2 x seconds between consecutive kept minutes, per column.
+
+    Integrates rates (per second) over a flight's kept fixes; 0 on a
+    flight's first fix, null when either value is null.
+    """
+    w = _flight_window()
+    prev_min = F.lag("minute_s").over(w)
+    dt = F.col("minute_s") - prev_min
+    out = [F.when(prev_min.isNull(), F.lit(0.0))
+           .otherwise((F.lag(c).over(w) + F.col(c)) / 2 * dt).cast("double").alias(f"{c}{suffix}") for c in cols]
+    return kept.select("*", *out)
+
+
 def assign_legs(kept: DataFrame, max_gap_minutes: float | None = 30) -> DataFrame:
     """Number the legs of each flight id (``leg_no`` from 1).
 

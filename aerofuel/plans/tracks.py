@@ -164,3 +164,28 @@ def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select(F.timestamp_seconds("minute_s").alias("event_minute"),
                       "hour_of_day", "minute_of_hour", "day_of_week", "day_of_month", "month")
 
+
+
+EMISSION_FLOWS = ["co2_flow", "h2o_flow", "nox_flow", "co_flow", "hc_flow", "soot_flow"]
+
+
+def leg_emissions(spark: SparkSession, data_dir: str, max_gap_minutes: float = 30) -> DataFrame:
+    """Fuel (kg) and emissions (kg) burnt per flight leg by the trapezoid rule over kept fixes.
+
+    Legs split where kept fixes are more than ``max_gap_minutes`` apart;
+    flows are the stored per-fix rates (fuel kg/s, emissions g/s); a leg's
+    first fix contributes nothing and null terms count as 0.
+    """
+    kept = track.kept_fixes(_features(spark, data_dir), carry=["fuel_flow", "route", *EMISSION_FLOWS])
+    legs = track.assign_legs(kept, max_gap_minutes)
+    steps = track.trapezoid_steps(legs, ["fuel_flow", *EMISSION_FLOWS])
+    first = F.col("leg_start")
+
+    def total(c, scale=1.0):
+        return F.sum(F.when(first, F.lit(0.0)).otherwise(F.coalesce(F.col(f"{c}_step"), F.lit(0.0)))) * F.lit(scale)
+    return (steps.groupBy("flight_id", "leg_no")
+            .agg(F.min_by("route", "minute_s").alias("route"),
+                 F.timestamp_seconds(F.min("minute_s")).alias("start_minute"),
+                 ((F.max("minute_s") - F.min("minute_s")) / 60).cast("long").alias("duration_min"),
+                 total("fuel_flow").alias("fuel_kg"),
+                 *[total(c, 0.001).alias(c.replace("_flow", "_kg")) for c in EMISSION_FLOWS]))

@@ -23,18 +23,39 @@ LIVE_ROWS_PER_FLUSH = 1000
 HISTORICAL_ROWS_PER_FLUSH = 100000
 
 
-def write_batch(batch: DataFrame, batch_id: int, table_dir: str, quarantine_dir: str) -> None:
-    """Quarantine, de-duplicate and append one micro-batch of raw messages."""
+def write_batch(batch: DataFrame, batch_id: int, table_dir: str, quarantine_dir: str, online: bool = False) -> None:
+    """Quarantine, de-duplicate and append one micro-batch of raw messages.
+
+    With ``online`` the latest record of each flight in the batch is also
+    appended to the online copy (read as latest per flight).
+    """
     decoded = msg.decode(batch).persist()
     try:
         msg.quarantine(decoded).write.mode("overwrite").parquet(batch_path(quarantine_dir, batch_id))
-        latest = latest_with_offset(msg.usable_records(decoded))
+        latest = latest_with_offset(msg.usable_records(decoded)).persist()
         (latest.withColumn("event_date", utc_day(F.col("current_flight_time")))
          .write.mode("overwrite").partitionBy("event_date").parquet(batch_path(f"{table_dir}/log", batch_id)))
+        if online:
+            latest_flight_rows(latest).write.mode("overwrite").parquet(batch_path(f"{table_dir}/online", batch_id))
+        latest.unpersist()
     finally:
         decoded.unpersist()
 
 
+def latest_flight_rows(records: DataFrame) -> DataFrame:
+    """Latest record per flight id (time, then latitude, longitude, flight level as text, then offset)."""
+    order = F.struct("current_flight_time", "latitude", "longitude", "flight_level", "msg_offset")
+    payload = F.struct(F.col("msg_offset"), *[F.col(c) for c in FEATURE_COLUMNS])
+    return (records.groupBy("flight_id").agg(F.max_by(payload, order).alias("_r"))
+            .select("_r.msg_offset", *[F.col(f"_r.{c}").alias(c) for c in FEATURE_COLUMNS]))
+
+
+def read_online(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The online copy: the latest record of every flight id seen by the sink."""
+    log = spark.read.parquet(f"{table_dir}/online").select("msg_offset", *FEATURE_COLUMNS)
+    return latest_flight_rows(log).select(*FEATURE_COLUMNS)
+
+
 def latest_with_offset(records: DataFrame) -> DataFrame:
     """Latest record per key, keeping ``msg_offset`` for later merges."""
     payload = F.struct(F.col("msg_offset"), *[F.col(c) for c in FEATURE_COLUMNS])
@@ -43,10 +64,11 @@ def latest_with_offset(records: DataFrame) -> DataFrame:
 
 
 def start(messages: DataFrame, table_dir: str, checkpoint_dir: str, quarantine_dir: str,
-          trigger: str | None = "60 seconds") -> StreamingQuery:
+          trigger: str | None = "60 seconds", online: bool = False) -> StreamingQuery:
     """Start the sink over a streaming DataFrame of raw messages."""
-    writer = (messages.writeStream
-              .foreachBatch(lambda df, bid: write_batch(df, bid, table_dir, quarantine_dir))
+    observed = messages.observe("feature_sink_input", F.count(F.lit(1)).alias("messages"))
+    writer = (observed.writeStream
+              .foreachBatch(lambda df, bid: write_batch(df, bid, table_dir, quarantine_dir, online))
               .option("checkpointLocation", checkpoint_dir))
     return with_trigger(writer, trigger).start()
 

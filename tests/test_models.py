@@ -61,3 +61,23 @@ def test_linear_model_equals_least_squares(spark, data_root):
     # Scaling uses training statistics only: training columns have mean 0 and population std 1 (or are constant).
     assert np.allclose(X.mean(axis=0), 0, atol=1e-9)
     data.release()
+
+
+def test_train_fuel_models_saves_logs_and_registers(spark, data_root, tmp_path):
+    from pyspark.ml import PipelineModel
+    out = str(tmp_path / "run")
+    table = training.train_fuel_models(spark, f"{data_root}/sf0.01", output_dir=out).collect()
+    assert sorted(r.model for r in table) == ["baseline", "boosted_a", "boosted_b", "linear"]
+    assert sum(r.chosen for r in table) == 1
+    base = next(r for r in table if r.model == "baseline")
+    for r in table:
+        assert r.beats_baseline == (r.rmse <= base.rmse) and r.n_train == base.n_train
+    winner = next(r for r in table if r.chosen)
+    registry = spark.read.parquet(f"{out}/registry")
+    new = registry.where(F.col("path") == f"{out}/model").collect()
+    assert len(new) == 1 and new[0].model_name == f"{winner.model}_fuel_model"
+    assert PipelineModel.load(f"{out}/model") is not None
+    names = {r.name for r in spark.read.parquet(f"{out}/run_metrics").collect()}
+    assert {"n_train", "n_test", "n_features", "train_fingerprint", "linear_rmse"} <= names
+    boosted_a = next(r for r in table if r.model == "boosted_a")
+    assert boosted_a.rmse < base.rmse                      # the trees learn something beyond the mean

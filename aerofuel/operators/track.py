@@ -27,8 +27,8 @@ from aerofuel.functions.timecols import minute_seconds
 CFT = "current_flight_time"
 
 
-def _flight_window():
-    return Window.partitionBy("flight_id").orderBy("minute_s")
+def _flight_window(keys: Sequence[str] = ("flight_id",)):
+    return Window.partitionBy(*keys).orderBy("minute_s")
 
 
 def kept_fixes(features: DataFrame, keep: str = "last",
@@ -61,14 +61,15 @@ def kept_fixes(features: DataFrame, keep: str = "last",
             .select("flight_id", "minute_s", F.timestamp_seconds("minute_s").alias("event_minute"), "k.*"))
 
 
-def fix_steps(kept: DataFrame) -> DataFrame:
+def fix_steps(kept: DataFrame, keys: Sequence[str] = ("flight_id",)) -> DataFrame:
     """Distance and trapezoid fuel from the previous kept fix of the same flight.
 
     distance_km = haversine (radius 6371 km) from the previous fix, fuel_kg =
     (previous + current fuel_flow) / 2 x seconds between their minutes; both
     0 on a flight's first fix and null when an input of a later step is null.
+    ``keys`` name the track (the flight id, or flight id and leg).
     """
-    w = _flight_window()
+    w = _flight_window(keys)
     prev_min = F.lag("minute_s").over(w)
     first = prev_min.isNull()
     dist = haversine_km(F.lag("latitude").over(w), F.lag("longitude").over(w),
@@ -159,7 +160,7 @@ def _interpolate(t: Column, prev: Column, nxt: Column) -> Column:
 
 
 def minute_grid(kept: DataFrame, fill: Sequence[str] = (), interpolate: Sequence[str] = (),
-                carry: Sequence[str] = ()) -> DataFrame:
+                carry: Sequence[str] = (), keys: Sequence[str] = ("flight_id",)) -> DataFrame:
     """Expand kept fixes to a regular one-minute grid per flight id.
 
     The grid runs from each flight's first to its last kept minute, days
@@ -172,12 +173,13 @@ def minute_grid(kept: DataFrame, fill: Sequence[str] = (), interpolate: Sequence
     The window work happens once per kept fix, before the expansion: each
     fix learns its next kept minute and, per column, the previous and next
     non-null (minute, value); the expanded rows then need one arithmetic
-    expression per column and no join.
+    expression per column and no join.  ``keys`` name the track: the
+    flight id, or flight id and leg number to keep legs apart.
     """
-    w = _flight_window()
+    w = _flight_window(keys)
     upto = w.rowsBetween(Window.unboundedPreceding, 0)
     after = w.rowsBetween(1, Window.unboundedFollowing)
-    cols = [F.col("flight_id"), F.col("minute_s"), F.lead("minute_s").over(w).alias("_next")]
+    cols = [*[F.col(k) for k in keys], F.col("minute_s"), F.lead("minute_s").over(w).alias("_next")]
     for c in fill:
         cols.append(F.last(c, ignorenulls=True).over(upto).alias(f"_f_{c}"))
     for c in interpolate:
@@ -192,7 +194,7 @@ def minute_grid(kept: DataFrame, fill: Sequence[str] = (), interpolate: Sequence
         "grid_s",
         F.explode(F.sequence(F.col("minute_s"), F.coalesce(F.col("_next") - 60, F.col("minute_s")),
                              F.lit(60).cast("long"))))
-    out = [F.col("flight_id"), F.col("grid_s").alias("minute_s"),
+    out = [*[F.col(k) for k in keys], F.col("grid_s").alias("minute_s"),
            F.timestamp_seconds("grid_s").alias("event_minute"),
            (F.col("grid_s") == F.col("minute_s")).alias("observed")]
     for c in fill:
@@ -205,10 +207,10 @@ def minute_grid(kept: DataFrame, fill: Sequence[str] = (), interpolate: Sequence
     return grid.select(*out)
 
 
-def grid_steps(grid: DataFrame) -> DataFrame:
+def grid_steps(grid: DataFrame, keys: Sequence[str] = ("flight_id",)) -> DataFrame:
     """Distance and fuel between consecutive minutes of a flight's grid.
 
     Rows after a flight's first get haversine km from the previous grid row
     and (previous + current fuel_flow) / 2 x 60 s; the first gets 0, 0.
     """
-    return fix_steps(grid)
+    return fix_steps(grid, keys)

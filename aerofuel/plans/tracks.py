@@ -89,23 +89,30 @@ def airline_filter(spark: SparkSession, data_dir: str, airline: str = DEFAULT_AI
     return airline_records(_features(spark, data_dir), airline)
 
 
-def route_minute_table(features: DataFrame, airline: str = DEFAULT_AIRLINE) -> DataFrame:
+def route_minute_table(features: DataFrame, airline: str | None = DEFAULT_AIRLINE,
+                       max_gap_minutes: float | None = None) -> DataFrame:
     """Per-route, per-minute distance and fuel of one airline's flights.
 
     Kept fixes (last per flight and minute) are densified to every minute
     of the flight's span; the route is carried forward, latitude, longitude
     and fuel flow are interpolated in time; consecutive grid minutes give
     haversine distance and trapezoid fuel (x 60 s), summed per route-minute.
+    A flight id reused on several days is bridged across the gaps unless
+    ``max_gap_minutes`` is given, which densifies each leg separately.
     """
     kept = track.kept_fixes(airline_records(features, airline), carry=("fuel_flow", "route"))
-    grid = track.minute_grid(kept, fill=["route"], interpolate=["latitude", "longitude", "fuel_flow"])
-    return route_ops.route_minute_totals(track.grid_steps(grid))
+    keys = ["flight_id"]
+    if max_gap_minutes is not None:
+        kept = track.assign_legs(kept, max_gap_minutes).drop("leg_start")
+        keys = ["flight_id", "leg_no"]
+    grid = track.minute_grid(kept, fill=["route"], interpolate=["latitude", "longitude", "fuel_flow"], keys=keys)
+    return route_ops.route_minute_totals(track.grid_steps(grid, keys))
 
 
 def route_minute_preprocessing(spark: SparkSession, data_dir: str, airline: str = DEFAULT_AIRLINE,
-                               output: str | None = None) -> DataFrame:
+                               output: str | None = None, max_gap_minutes: float | None = None) -> DataFrame:
     """Route-minute totals of one airline, written to ``output`` when given."""
-    table = route_minute_table(_features(spark, data_dir), airline)
+    table = route_minute_table(_features(spark, data_dir), airline, max_gap_minutes)
     table = table.select("route", "event_minute", "total_distance", "total_fuel_consumed")
     if output:
         write_table(table, output, mode="overwrite")

@@ -1,12 +1,9 @@
 import os
-import sys
 
 import pytest
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-
-from aerofuel.schemas import FEATURE_SCHEMA  # noqa: E402
-from aerofuel.session import build_session  # noqa: E402
+from aerofuel.schemas import FEATURE_SCHEMA
+from aerofuel.session import build_session
 
 
 @pytest.fixture(scope="session")

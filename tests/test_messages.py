@@ -27,6 +27,7 @@ def test_decode_classifies_values(spark):
     nan_value = good.replace('"fuel_flow": 0.5', '"fuel_flow": NaN')
     missing = json.dumps({k: v for k, v in rec().items() if k != "flight_level"})
     null_key = json.dumps(rec(lat=None))
+    # Made-up message values for the test, including deliberately cut-off and non-object JSON.
     values = [good, nan_value, missing, null_key, good[:40], "[1, 2]", '"text"', "42", "NaN", ""]
     d = msg.decode(messages(spark, values)).orderBy("msg_offset").collect()
     assert [r.decodable for r in d] == [True, True, True, True] + [False] * 6

@@ -1,4 +1,7 @@
-"""Track, grid and route-series rules on small hand-built tables (odd rows included)."""
+"""Track, grid and route-series rules on small hand-built tables (odd rows included).
+
+The flights, routes and airlines below are made up for the tests.
+"""
 
 import math
 
@@ -117,3 +120,13 @@ def test_route_minute_preprocessing_densifies_within_airline(spark, feature_dir)
     rows = sorted(tracks.route_minute_preprocessing(spark, d).collect(), key=lambda r: r.event_minute)
     assert [r.total_fuel_consumed for r in rows] == [0.0, (1.0 + 2.0) / 2 * 60, (2.0 + 3.0) / 2 * 60]
     assert abs(rows[1].total_distance - hav(0, 0, 0, 1)) < 1e-9
+
+
+def test_max_gap_keeps_legs_apart_on_the_grid(spark, feature_dir):
+    day = 86400
+    d = feature_dir([fr("F1", T0, "0.0", "0.0", ff=1.0), fr("F1", T0 + 60, "0.0", "1.0", ff=1.0),
+                     fr("F1", T0 + day, "0.0", "5.0", ff=1.0), fr("F1", T0 + day + 60, "0.0", "6.0", ff=1.0)])
+    bridged = tracks.route_minute_preprocessing(spark, d)
+    split = tracks.route_minute_preprocessing(spark, d, max_gap_minutes=30)
+    assert bridged.count() == 1440 + 2 and split.count() == 4
+    assert abs(sum(r.total_distance for r in split.collect()) - 2 * hav(0, 0, 0, 1)) < 1e-9

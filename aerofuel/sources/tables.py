@@ -66,9 +66,9 @@ def read_dimension_csv(spark: SparkSession, path: str, schema: T.StructType) ->
     """A dimension file exported as CSV with a header, plus ``row_ix`` in file order.
 
     Lookups take the first matching row in file order, so the position of a
-    row is kept as ``row_ix``.  Dimension files are small; they are read as
-    one split so ids follow the file order exactly.
+    row is kept as ``row_ix``: ids grow with the split index and the row's
+    place inside the split, and the splits of a file are ordered by offset.
+    Empty fields read as null, like the missing codes they stand for.
     """
-    df = (spark.read.schema(schema).option("header", True).option("mode", "PERMISSIVE")
-          .option("maxPartitionBytes", str(1 << 40)).csv(path))
+    df = spark.read.schema(schema).option("header", True).option("mode", "PERMISSIVE").csv(path)
     return df.select(F.monotonically_increasing_id().alias("row_ix"), *df.columns)

@@ -30,7 +30,12 @@ def not_placeholder(raw: DataFrame) -> Column:
 
 
 def positive_altitude() -> Column:
-    return F.coalesce(F.col("geography.altitude") > 0, F.lit(False))
+    """Altitude above 0; as a filter a null altitude drops the row.
+
+    A plain comparison on the nested field, so Parquet receives it as a
+    pushed filter.
+    """
+    return F.col("geography.altitude") > 0
 
 
 def supported_type(raw: DataFrame, supported: DataFrame) -> DataFrame:

@@ -134,7 +134,10 @@ def route_feature_frame(features: DataFrame, airline: str = DEFAULT_AIRLINE) ->
 
 def route_feature_table(spark: SparkSession, data_dir: str, airline: str = DEFAULT_AIRLINE,
                         output: str | None = None) -> DataFrame:
-    """Feature table with target, written to ``output`` when given."""
+    """The seventeen route-minute model features and the fuel target of one airline.
+
+    With ``output`` the table is written there and read back.
+    """
     table = route_feature_frame(read_table(spark, data_dir, FLIGHT_FEATURES), airline)
     if output:
         write_table(table, output, mode="overwrite")

@@ -111,7 +111,11 @@ def route_minute_table(features: DataFrame, airline: str | None = DEFAULT_AIRLIN
 
 def route_minute_preprocessing(spark: SparkSession, data_dir: str, airline: str = DEFAULT_AIRLINE,
                                output: str | None = None, max_gap_minutes: float | None = None) -> DataFrame:
-    """Route-minute totals of one airline, written to ``output`` when given."""
+    """Distance flown and fuel burnt per route and minute for one airline, over densified flight grids.
+
+    This is the training input of the fuel models; with ``output`` the
+    table is written there and read back.
+    """
     table = route_minute_table(_features(spark, data_dir), airline, max_gap_minutes)
     table = table.select("route", "event_minute", "total_distance", "total_fuel_consumed")
     if output:

@@ -41,12 +41,16 @@ def work_dir(spark: SparkSession) -> str:
     """Shared folder for checkpoints and intermediate tables.
 
     The cluster names it in ``spark.checkpoint.dir``; that value is used as
-    is.  Only when it is unset (a developer machine or a test) a fresh
-    private folder is created and registered, so later calls agree.
+    is.  Only when it is unset on a local-mode session (a developer machine
+    or a test) a fresh private folder is created and registered, so later
+    calls agree; a cluster session without the setting is an error, since a
+    driver-local folder is not visible to executors.
     """
     sc = spark.sparkContext
     path = sc.getConf().get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
     if not path:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
         path = tempfile.mkdtemp(prefix="aerofuel-work-")
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(path)

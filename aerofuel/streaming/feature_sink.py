@@ -73,17 +73,53 @@ def start(messages: DataFrame, table_dir: str, checkpoint_dir: str, quarantine_d
     return with_trigger(writer, trigger).start()
 
 
-def read_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The feature table: latest row per key over all appended batches."""
+def _compacted_upto(spark: SparkSession, table_dir: str) -> int | None:
+    """Last batch folded into the compacted base, from the commit marker table (None if never compacted)."""
+    try:
+        row = spark.read.json(f"{table_dir}/_compacted").agg(F.max("upto").alias("upto")).first()
+    except Exception:
+        return None
+    return None if row is None or row["upto"] is None else int(row["upto"])
+
+
+def _rows_with_offset(spark: SparkSession, table_dir: str) -> DataFrame:
+    cols = ["msg_offset", *FEATURE_COLUMNS]
+    upto = _compacted_upto(spark, table_dir)
     log = spark.read.parquet(f"{table_dir}/log")
-    return msg.latest_by_key(log.select("msg_offset", *FEATURE_COLUMNS))
+    if upto is None:
+        return log.select(*cols)
+    base = spark.read.parquet(f"{table_dir}/base/upto={upto}").select(*cols)
+    return base.unionByName(log.where(F.col("batch_id") > upto).select(*cols))
 
 
-def compact(spark: SparkSession, table_dir: str, new_dir: str) -> str:
-    """Write the current table as one compacted version to a new folder."""
-    (read_table(spark, table_dir).withColumn("event_date", utc_day(F.col("current_flight_time")))
-     .write.mode("errorifexists").partitionBy("event_date").parquet(new_dir))
-    return new_dir
+def read_table(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The feature table: latest row per key over the compacted base and the batches after it."""
+    return msg.latest_by_key(_rows_with_offset(spark, table_dir))
+
+
+def compact(spark: SparkSession, table_dir: str, upto_batch: int) -> int:
+    """Fold the log up to ``upto_batch`` into a compacted base, so reads stop scanning old batches.
+
+    The base is written to a new folder first and committed by appending a
+    marker row afterwards; readers switch only once the marker exists, and
+    a failed compaction leaves the previous state readable.  The stream
+    keeps appending to the log meanwhile (it only writes later batches).
+    """
+    upto = _compacted_upto(spark, table_dir)
+    if upto is not None and upto >= upto_batch:
+        return upto
+    log = spark.read.parquet(f"{table_dir}/log")
+    cols = ["msg_offset", *FEATURE_COLUMNS]
+    parts = log.where(F.col("batch_id") <= upto_batch).select(*cols)
+    if upto is not None:
+        parts = (spark.read.parquet(f"{table_dir}/base/upto={upto}").select(*cols)
+                 .unionByName(log.where((F.col("batch_id") > upto) & (F.col("batch_id") <= upto_batch)).select(*cols)))
+    latest = latest_with_offset(parts)
+    (latest.withColumn("event_date", utc_day(F.col("current_flight_time")))
+     .write.mode("overwrite").partitionBy("event_date").parquet(f"{table_dir}/base/upto={upto_batch}"))
+    spark.createDataFrame([(int(upto_batch),)], "upto long").coalesce(1).write.mode("append").json(
+        f"{table_dir}/_compacted")
+    return upto_batch
 
 
 def ensure_view(spark: SparkSession, table_dir: str, view_name: str, version: int = 1,

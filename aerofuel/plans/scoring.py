@@ -22,6 +22,8 @@ from aerofuel.sources.tables import ENRICHED_MESSAGES, FLIGHT_FEATURES, read_tab
 def live_features(spark: SparkSession, data_dir: str, now: int | None = None, n_minutes: int = 10) -> DataFrame:
     """Feature rows of the keys that streamed in during [now - 1800 - 60 n, now - 1800).
 
+    The rows come from the feature table as the sink keeps it: the landed
+    table merged with the usable messages (latest message per key wins).
     ``now`` defaults to the latest event time among usable messages.
     """
     recs = msg.usable_records(msg.decode(read_table(spark, data_dir, ENRICHED_MESSAGES)))
@@ -31,7 +33,8 @@ def live_features(spark: SparkSession, data_dir: str, now: int | None = None, n_
     keys = (recs.crossJoin(F.broadcast(ref))
             .where((t >= n - LIVE_LAG_SECONDS - 60 * n_minutes) & (t < n - LIVE_LAG_SECONDS))
             .select(*KEY_COLUMNS).distinct())
-    return read_table(spark, data_dir, FLIGHT_FEATURES).join(keys, KEY_COLUMNS, "left_semi").select(*FEATURE_COLUMNS)
+    store = msg.upsert(read_table(spark, data_dir, FLIGHT_FEATURES), msg.latest_by_key(recs))
+    return store.join(keys, KEY_COLUMNS, "left_semi").select(*FEATURE_COLUMNS)
 
 
 def resolve_model(spark: SparkSession, registry: DataFrame, kind: str, status: str) -> str | None:

@@ -47,19 +47,15 @@ def choose(candidates: DataFrame, baseline_rmse) -> DataFrame:
     baseline; else 'boosted_a' under the same test; else 'boosted_b', even
     when worse than the baseline.  Adds ``chosen`` and ``beats_baseline``.
     """
-    mins = candidates.agg(F.min("rmse").alias("_min"))
     base = F.lit(baseline_rmse) if not hasattr(baseline_rmse, "_jc") else baseline_rmse
-    c = candidates.crossJoin(F.broadcast(mins))
-    ok = (F.col("rmse") <= F.col("_min")) & (F.col("rmse") <= base)
-    flags = c.select("*", F.when(ok, F.col("kind")).alias("_ok_kind"))
-    picks = flags.agg(
-        F.max(F.when(F.col("_ok_kind") == "linear", 1)).alias("_l"),
-        F.max(F.when(F.col("_ok_kind") == "boosted_a", 1)).alias("_a"))
-    winner = (F.when(F.col("_l") == 1, F.lit("linear"))
-              .when(F.col("_a") == 1, F.lit("boosted_a")).otherwise(F.lit("boosted_b")))
-    out = c.crossJoin(F.broadcast(picks.select(winner.alias("_winner"))))
-    return out.select(*candidates.columns, (F.col("kind") == F.col("_winner")).alias("chosen"),
-                      (F.col("rmse") <= base).alias("beats_baseline"))
+    best = candidates.agg(F.min("rmse")).scalar()
+    ok = (F.col("rmse") <= best) & (F.col("rmse") <= base)
+    picks = candidates.agg(F.max(F.when(ok & (F.col("kind") == "linear"), 1)).alias("_l"),
+                           F.max(F.when(ok & (F.col("kind") == "boosted_a"), 1)).alias("_a"))
+    winner = picks.select(F.when(F.col("_l") == 1, F.lit("linear"))
+                          .when(F.col("_a") == 1, F.lit("boosted_a")).otherwise(F.lit("boosted_b"))).scalar()
+    return candidates.select(*candidates.columns, (F.col("kind") == winner).alias("chosen"),
+                             (F.col("rmse") <= base).alias("beats_baseline"))
 
 
 def next_version(registry: DataFrame, name: str) -> str:

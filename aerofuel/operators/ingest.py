@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerofuel.functions import units
+from aerofuel.operators.dims import sized_broadcast
 from aerofuel.schemas import FLAT_FIELDS, REQUIRED_RAW_FIELDS
 
 PLACEHOLDER_FLIGHT_NUMBER = "XXF"
@@ -45,7 +46,7 @@ def supported_type(raw: DataFrame, supported: DataFrame) -> DataFrame:
     broadcast so the raw feed is never shuffled for this filter.
     """
     codes = supported.select(F.col("code").alias("_code")).where(F.col("_code").isNotNull()).distinct()
-    return raw.join(F.broadcast(codes), F.lower(F.col("aircraft.icaoCode")) == F.col("_code"), "left_semi")
+    return raw.join(sized_broadcast(codes), F.lower(F.col("aircraft.icaoCode")) == F.col("_code"), "left_semi")
 
 
 def missing_fields(raw: DataFrame) -> Column:

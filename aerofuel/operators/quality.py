@@ -135,9 +135,9 @@ def code_quality(df: DataFrame, table_name: str, code_col: str) -> DataFrame:
     code = F.col(code_col)
     missing = code.isNull() | (F.trim(code) == "")
     per_code = (df.where(~missing).groupBy(code_col).agg(F.count(F.lit(1)).alias("n")))
-    shadowed = per_code.agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0)).alias("n_shadowed"))
+    shadowed = per_code.agg(F.coalesce(F.sum(F.col("n") - 1), F.lit(0))).scalar()
     counts = df.agg(F.count(F.lit(1)).alias("n_rows"), F.count_if(missing).alias("n_missing"),
                     F.count_if(code.isin(PLACEHOLDER_CODES)).alias("n_placeholder"))
-    return counts.crossJoin(shadowed).select(
+    return counts.select(
         F.lit(table_name).alias("table_name"), F.lit(code_col).alias("code_column"),
-        "n_rows", "n_missing", "n_placeholder", F.col("n_shadowed").cast("long"))
+        "n_rows", "n_missing", "n_placeholder", shadowed.cast("long").alias("n_shadowed"))

@@ -81,12 +81,11 @@ def standardize_features(spark: SparkSession, data_dir: str, cutoff=DEFAULT_CUTO
 def mean_baseline(spark: SparkSession, data_dir: str, cutoff=DEFAULT_CUTOFF) -> DataFrame:
     """Metrics of the constant mean-of-training predictor on the test rows."""
     s = _split(fix_series(spark, data_dir), cutoff)
-    train = s.where(F.col("split") == "train").agg(F.count(F.lit(1)).alias("n_train"),
-                                                     F.coalesce(F.avg("y"), F.lit(0.0)).alias("p"))
-    test = s.where(F.col("split") == "test").crossJoin(F.broadcast(train))
-    m = test.agg(*metric_columns(F.col("y"), F.col("p")))
-    return (train.select("n_train").crossJoin(m)
-            .select("n_train", F.col("n").alias("n_test"), "mse", "rmse", "mae", "r2"))
+    train = s.where(F.col("split") == "train")
+    n_train = train.agg(F.count(F.lit(1))).scalar()
+    p = train.agg(F.coalesce(F.avg("y"), F.lit(0.0))).scalar()
+    m = s.where(F.col("split") == "test").withColumn("p", p).agg(*metric_columns(F.col("y"), F.col("p")))
+    return m.select(n_train.alias("n_train"), F.col("n").alias("n_test"), "mse", "rmse", "mae", "r2")
 
 
 def linear_fit_one_feature(spark: SparkSession, data_dir: str, cutoff=DEFAULT_CUTOFF) -> DataFrame:
@@ -111,7 +110,7 @@ def faithful_route_prediction(spark: SparkSession, data_dir: str, cutoff=DEFAULT
     """
     c = to_epoch_seconds(cutoff)
     s = fix_series(spark, data_dir)
-    mean_train = s.where(F.col("minute_s") < c).agg(F.coalesce(F.avg("y"), F.lit(0.0)).alias("mean_y"))
+    mean_train = s.where(F.col("minute_s") < c).agg(F.coalesce(F.avg("y"), F.lit(0.0))).scalar()
     counts = s.where(F.col("minute_s") >= c).groupBy("route").agg(F.count(F.lit(1)).alias("n_test"))
     if routes is None:
         requested = s.select("route").distinct()
@@ -120,9 +119,9 @@ def faithful_route_prediction(spark: SparkSession, data_dir: str, cutoff=DEFAULT
     else:
         requested = spark.createDataFrame([(r,) for r in routes], "route string").distinct()
     stamp = F.date_format(F.timestamp_seconds(F.lit(to_epoch_seconds(now))), "yyyy-MM-dd HH:mm:ss")
-    return (requested.join(counts, "route", "left").crossJoin(F.broadcast(mean_train))
+    return (requested.join(counts, "route", "left")
             .select("route",
-                    (F.coalesce(F.col("n_test"), F.lit(0)) * F.col("mean_y")).cast("double").alias("fuel_consumption"),
+                    (F.coalesce(F.col("n_test"), F.lit(0)) * mean_train).cast("double").alias("fuel_consumption"),
                     stamp.alias("prediction_time")))
 
 

@@ -27,10 +27,9 @@ def live_features(spark: SparkSession, data_dir: str, now: int | None = None, n_
     ``now`` defaults to the latest event time among usable messages.
     """
     recs = msg.usable_records(msg.decode(read_table(spark, data_dir, ENRICHED_MESSAGES)))
-    ref = (recs.agg(F.max("current_flight_time").alias("_now")) if now is None
-           else spark.range(1).select(F.lit(int(now)).cast("long").alias("_now")))
-    t, n = F.col("current_flight_time"), F.col("_now")
-    keys = (recs.crossJoin(F.broadcast(ref))
+    n = recs.agg(F.max("current_flight_time")).scalar() if now is None else F.lit(int(now)).cast("long")
+    t = F.col("current_flight_time")
+    keys = (recs
             .where((t >= n - LIVE_LAG_SECONDS - 60 * n_minutes) & (t < n - LIVE_LAG_SECONDS))
             .select(*KEY_COLUMNS).distinct())
     store = msg.upsert(read_table(spark, data_dir, FLIGHT_FEATURES), msg.latest_by_key(recs))

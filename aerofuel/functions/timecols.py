@@ -59,3 +59,9 @@ def calendar_parts(epoch_s: Column) -> dict[str, Column]:
         "day_of_month": F.dayofmonth(date).cast("int"),
         "month": F.month(date).cast("int"),
     }
+
+
+def format_utc(epoch_s: int | None = None) -> str:
+    """'YYYY-MM-DD HH:MM:SS' of an instant in UTC (now when None), independent of the session time zone."""
+    dt = datetime.now(timezone.utc) if epoch_s is None else datetime.fromtimestamp(int(epoch_s), timezone.utc)
+    return dt.strftime("%Y-%m-%d %H:%M:%S")

@@ -75,7 +75,7 @@ def registry_row(spark: SparkSession, name: str, version: str, path: str, rmse:
                  feature_view: str = "flight_tracks_view", feature_view_version: int = 1,
                  status: str = "staging") -> DataFrame:
     from datetime import datetime, timezone
-    now = datetime.now(timezone.utc).replace(tzinfo=None)
+    now = datetime.now(timezone.utc)
     return spark.createDataFrame(
         [(name, version, status, path, float(rmse), feature_group, feature_group_version, feature_view,
           feature_view_version, now)], REGISTRY_SCHEMA)

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerofuel.functions.timecols import to_epoch_seconds
+from aerofuel.functions.timecols import format_utc, to_epoch_seconds
 from aerofuel.models import encoding, scaling
 from aerofuel.models.metrics import metric_columns
 from aerofuel.operators import route as route_ops
@@ -118,7 +118,7 @@ def faithful_route_prediction(spark: SparkSession, data_dir: str, cutoff=DEFAULT
         requested = routes.select("route").distinct()
     else:
         requested = spark.createDataFrame([(r,) for r in routes], "route string").distinct()
-    stamp = F.date_format(F.timestamp_seconds(F.lit(to_epoch_seconds(now))), "yyyy-MM-dd HH:mm:ss")
+    stamp = F.lit(format_utc(to_epoch_seconds(now)))
     return (requested.join(counts, "route", "left")
             .select("route",
                     (F.coalesce(F.col("n_test"), F.lit(0)) * mean_train).cast("double").alias("fuel_consumption"),

@@ -8,7 +8,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerofuel.functions.timecols import to_epoch_seconds
+from aerofuel.functions.timecols import format_utc, to_epoch_seconds
 from aerofuel.models import registry as reg
 from aerofuel.operators import messages as msg
 from aerofuel.plans.feature_store import LIVE_LAG_SECONDS
@@ -85,9 +85,7 @@ def live_route_scoring(spark: SparkSession, data_dir: str, routes: Sequence[str]
         requested = read_table(spark, data_dir, FLIGHT_FEATURES).select("route").where(F.col("route").isNotNull()).distinct()
     else:
         requested = spark.createDataFrame([(r,) for r in routes], "route string").distinct()
-    stamp_s = to_epoch_seconds(prediction_time) if prediction_time is not None else None
-    stamp = (F.date_format(F.timestamp_seconds(F.lit(stamp_s)), "yyyy-MM-dd HH:mm:ss") if stamp_s is not None
-             else F.date_format(F.current_timestamp(), "yyyy-MM-dd HH:mm:ss"))
+    stamp = F.lit(format_utc(to_epoch_seconds(prediction_time) if prediction_time is not None else None))
     return requested.join(scored, "route", "left").select(
         "route", F.coalesce(F.col("_sum"), F.lit(0.0)).alias("fuel_consumption"), stamp.alias("prediction_time"))
 

@@ -56,8 +56,10 @@ def decode(messages: DataFrame) -> DataFrame:
     parses as one JSON object; it is usable when in addition none of the
     five key fields is absent or JSON null.
     """
-    # Parse once into its own column; every later expression reads fields of it.
-    with_json = messages.select("*", parsed(F.col("msg_value")).alias("_j"))
+    # Parse once into its own column; every later expression reads fields of it.  The one-element
+    # explode is a plan barrier: filters on the parsed fields cannot be pushed below it, so the
+    # optimizer never copies the (expensive) parse into each predicate and projection.
+    with_json = messages.select("*", F.explode(F.array(parsed(F.col("msg_value")))).alias("_j"))
     j = F.col("_j")
     decodable = j.isNotNull() & j[CORRUPT].isNull()
     flags = [F.when(j[k].isNull(), F.lit(k)) for k in KEY_COLUMNS]

@@ -89,3 +89,15 @@ def test_rejected_rows_carry_missing_fields(spark, data_root):
     rej = rejected.collect()
     assert rej and all(r.missing_fields for r in rej)
     assert records.where(F.col("departure_airport_icao").isNull()).count() == 0
+
+
+def test_batch_ingest_writes_flights_and_quarantine(spark, data_root, tmp_path):
+    from aerofuel.plans import ingest as ingest_jobs
+    d = f"{data_root}/odd"
+    out = str(tmp_path / "ingest")
+    flights = ingest_jobs.position_ingest_batch(spark, d, output=out)
+    assert flights.count() == ingest_jobs.position_ingest_batch(spark, d).count()
+    rejected = spark.read.parquet(f"{out}/rejected")
+    assert rejected.count() > 0 and set(rejected.columns) >= {"missing_fields", "reason"}
+    checked = ingest_jobs.record_validation(spark, d, quarantine=str(tmp_path / "q"))
+    assert spark.read.parquet(str(tmp_path / "q")).count() == checked.where("NOT is_valid").count()

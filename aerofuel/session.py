@@ -7,8 +7,8 @@ coalescing and skew-join splitting).
 
 from __future__ import annotations
 
-import os
 import tempfile
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -58,11 +58,5 @@ def work_dir(spark: SparkSession) -> str:
 
 
 def fresh_dir(spark: SparkSession, label: str) -> str:
-    """A new, unused folder below the shared work folder."""
-    base = work_dir(spark)
-    if base.startswith("file:") or "://" not in base:
-        local = base[5:] if base.startswith("file:") else base
-        os.makedirs(local, exist_ok=True)
-        return tempfile.mkdtemp(prefix=f"{label}-", dir=local)
-    import uuid
-    return f"{base}/{label}-{uuid.uuid4().hex}"
+    """An unused path below the shared work folder; the first Spark write creates it."""
+    return f"{work_dir(spark)}/{label}-{uuid.uuid4().hex}"

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ def saved(df: DataFrame, label: str) -> DataFrame:
     read the files instead of computing the rows again.
     """
     path = fresh_dir(df.sparkSession, label)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -24,6 +26,21 @@ def id_remainder(id_column: str, modulus: int) -> Column:
     return F.crc32(F.coalesce(F.col(id_column).cast("string"), F.lit("")).cast("binary")) % modulus
 
 
+def runs(texts: list[str], most_chars: int = 1_000_000) -> Iterator[tuple[int, list[str]]]:
+    """Consecutive texts of about ``most_chars`` characters together, with the position of the first.
+
+    Arrow batches are bounded by rows only; work on their texts goes by these.
+    """
+    start = size = 0
+    for i, t in enumerate(texts):
+        size += len(t)
+        if size >= most_chars:
+            yield start, texts[start:i + 1]
+            start, size = i + 1, 0
+    if start < len(texts):
+        yield start, texts[start:]
+
+
 def new_name(df: DataFrame, wanted: str) -> str:
     """``wanted``, with underscores added until ``df`` has no such column."""
     taken = {c.lower() for c in df.columns}

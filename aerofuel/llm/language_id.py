@@ -19,10 +19,11 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from aerofuel.llm.common import runs
+
 UNDETERMINED = "und"
 ORDERS = (1, 2, 3, 4)
 BLANK = 32
-CHUNK_CHARS = 1_000_000
 LETTER = re.compile(r"[^\W\d_]")
 # Odd 64-bit multipliers of the hash functions.
 MIX, FIRST, SECOND = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
@@ -71,18 +72,6 @@ def _slots(hashes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     return (hashes * FIRST) >> shift, (hashes * SECOND) >> shift
 
 
-def _chunks(texts: list[str]) -> Iterator[tuple[int, list[str]]]:
-    """Runs of texts of about ``CHUNK_CHARS`` characters with the position of the first."""
-    start = size = 0
-    for i, t in enumerate(texts):
-        size += len(t)
-        if size >= CHUNK_CHARS:
-            yield start, texts[start:i + 1]
-            start, size = i + 1, 0
-    if start < len(texts):
-        yield start, texts[start:]
-
-
 def fit(docs: DataFrame, text_column: str = "text", language_column: str = "lang",
         sample_rows: int = 4_000, share: float = 0.1, slots: int = 1 << 18) -> LanguageModel:
     """Learn the filter from labelled documents.
@@ -106,7 +95,7 @@ def fit(docs: DataFrame, text_column: str = "text", language_column: str = "lang
     def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for f in frames:
             for lang, own in f.groupby("lang"):
-                for _, texts in _chunks(own["text"].tolist()):
+                for _, texts in runs(own["text"].tolist()):
                     hashes, source = _grams(texts)
                     order = np.lexsort((source, hashes))
                     hashes, source = hashes[order], source[order]
@@ -168,7 +157,7 @@ def predict(docs: DataFrame, model: LanguageModel, text_column: str = "text",
         for f in frames:
             texts = [t or "" for t in f[text_column]]
             best, score = np.full(len(f), len(names) - 1), np.zeros(len(f))
-            for start, part in _chunks(texts) if m.languages else ():
+            for start, part in runs(texts) if m.languages else ():
                 best[start:start + len(part)], score[start:start + len(part)] = _decide(part, m, bits ** 2)
             none = np.array([not LETTER.search(t) for t in texts], dtype=bool)
             f[language_column] = np.where(none, UNDETERMINED, names[best])

@@ -10,6 +10,7 @@ with those of the halves.
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterable, Iterator
 
@@ -20,6 +21,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
+from aerofuel.llm.common import runs
+
 # Unicode white space, as the tokenizers' patterns know it.
 SPACE = r"\t-\r\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 WORD = re.compile(rf"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
@@ -39,6 +42,7 @@ class Encoder:
     """A tokenizer file with a memory of the words that it has encoded."""
 
     def __init__(self, path: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task on each core
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
@@ -49,13 +53,15 @@ class Encoder:
 
     def encode(self, texts: Iterable[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
-        words = [WORD.findall(t) for t in texts]
-        if len(self.known) > KEPT_WORDS:
-            self.known.clear()
-        known = self.known
-        new = list({w for text in words for w in text if w not in known})
-        known.update(zip(new, self._ids(new), strict=True))
-        return [b"".join(map(known.__getitem__, text)) for text in words]
+        out, known = [], self.known
+        for _, some in runs(list(texts)):
+            words = [WORD.findall(t) for t in some]
+            if len(known) > KEPT_WORDS:
+                known.clear()
+            new = list({w for text in words for w in text if w not in known})
+            known.update(zip(new, self._ids(new), strict=True))
+            out += [b"".join(map(known.__getitem__, text)) for text in words]
+        return out
 
 
 class Decoder:

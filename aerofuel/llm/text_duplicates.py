@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -20,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from aerofuel.llm.common import saved
+from aerofuel.llm.common import runs, saved
 from aerofuel.llm.components import connected_components
 
 SHINGLE_WORDS = 5
@@ -28,8 +27,7 @@ SHINGLE_WORDS = 5
 BANDS, BAND_ROWS = 26, 5
 POSITIONS = BANDS * BAND_ROWS
 WORD = re.compile(r"\w+")
-KEPT_WORDS = 500_000
-BATCH_WORDS = 1_000_000
+KEPT_WORDS = 300_000
 
 
 def _mix(x: np.ndarray, salt: int) -> np.ndarray:
@@ -155,12 +153,11 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, id_column: str = "
     def describe(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         known: dict[str, int] = {}
         for f in frames:
-            words = [WORD.findall((t or "").lower()) for t in f["text"]]
-            ends = np.cumsum([len(w) for w in words]) // BATCH_WORDS
-            for a, b in pairwise([0, *(np.flatnonzero(np.diff(ends)) + 1), len(f)]):
+            for start, texts in runs([t or "" for t in f["text"]]):
                 if len(known) > KEPT_WORDS:
                     known.clear()
-                yield _describe(words[a:b], known).assign(id=f["id"].to_numpy()[a:b])
+                ids = f["id"].iloc[start:start + len(texts)].to_numpy()
+                yield _describe([WORD.findall(t.lower()) for t in texts], known).assign(id=ids)
 
     kind = docs.schema[id_column].dataType.simpleString()
     described = saved(rows.mapInPandas(

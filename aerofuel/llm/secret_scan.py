@@ -63,7 +63,7 @@ def scan(docs: DataFrame, text_column: str = "text", repository_column: str = "d
     ``keep_text``; a column named ``secrets`` is replaced.
     """
     kept = docs.drop("secrets")
-    row = new_name(kept, "row")
+    row, weighed_name = new_name(kept, "row"), new_name(kept, "weighed")
     out = [f for f in kept.schema if keep_text or f.name != text_column]
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -85,11 +85,11 @@ def scan(docs: DataFrame, text_column: str = "text", repository_column: str = "d
                .groupBy("value").agg(F.sum("repositories").alias("repositories"), F.count("*").alias("owners")))
     weighed = (each.select("row", "s.*").join(holders, "value").where((F.col("kind") != OWNED) | (F.col("owners") == 1))
                .withColumn("live", F.col("owners") < example_owners)
-               .groupBy("row").agg(F.array_sort(F.collect_list(F.struct(*SPAN))).alias("weighed")))
+               .groupBy("row").agg(F.array_sort(F.collect_list(F.struct(*SPAN))).alias(weighed_name)))
     none = F.array().cast("array<struct<start:int,kind:int,end:int,repositories:bigint,owners:bigint,live:boolean>>")
     names = [f"`{f.name}`" for f in out]
-    with_some = (some.select(*names, F.col(row).alias("row")).join(weighed, "row", "left")
-                 .select(*names, F.coalesce("weighed", none).alias("secrets")))
+    with_some = (some.select(*names, row).join(weighed.withColumnRenamed("row", row), row, "left")
+                 .select(*names, F.coalesce(weighed_name, none).alias("secrets")))
     return with_some.unionByName(found.where(F.size("secrets") == 0).select(*names, none.alias("secrets")))
 
 

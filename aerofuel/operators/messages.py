@@ -17,14 +17,20 @@ from pyspark.sql import types as T
 from aerofuel.schemas import FEATURE_COLUMNS, FEATURE_FIELDS, KEY_COLUMNS
 
 CORRUPT = "_corrupt_record"
-_TEXT_SCHEMA = T.StructType([T.StructField(n, T.StringType()) for n in FEATURE_COLUMNS]
-                            + [T.StructField(CORRUPT, T.StringType())])
+_TEXT_SCHEMA = T.StructType([T.StructField(n, T.StringType()) for n in FEATURE_COLUMNS])
+_LIST_SCHEMA = T.StructType([T.StructField("r", T.ArrayType(_TEXT_SCHEMA)), T.StructField(CORRUPT, T.StringType())])
 _JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "allowNonNumericNumbers": "true"}
 
 
 def parsed(value: Column) -> Column:
-    """Struct of the record fields as JSON text, plus the corrupt-record marker."""
-    return F.from_json(value, _TEXT_SCHEMA, _JSON_OPTIONS)
+    """Struct of the record fields as JSON text; null unless the value is one JSON object and nothing else.
+
+    The parser stops after the first complete value, so the text is read as
+    the only element of a list: whatever follows the object breaks the list
+    or adds to it.
+    """
+    read = F.from_json(F.concat(F.lit('{"r":['), value, F.lit("]}")), _LIST_SCHEMA, _JSON_OPTIONS)
+    return F.when(read[CORRUPT].isNull() & (F.size(read["r"]) == 1), read["r"][0])
 
 
 def _unquote(text: Column) -> Column:
@@ -61,7 +67,7 @@ def decode(messages: DataFrame) -> DataFrame:
     # optimizer never copies the (expensive) parse into each predicate and projection.
     with_json = messages.select("*", F.explode(F.array(parsed(F.col("msg_value")))).alias("_j"))
     j = F.col("_j")
-    decodable = j.isNotNull() & j[CORRUPT].isNull()
+    decodable = j.isNotNull()
     flags = [F.when(j[k].isNull(), F.lit(k)) for k in KEY_COLUMNS]
     missing = F.filter(F.array(*flags), lambda x: x.isNotNull())
     record = F.struct(*[typed_field(j[n], t).alias(n) for n, t in FEATURE_FIELDS])

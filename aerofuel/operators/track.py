@@ -178,7 +178,9 @@ def minute_grid(kept: DataFrame, fill: Sequence[str] = (), interpolate: Sequence
     """
     w = _flight_window(keys)
     upto = w.rowsBetween(Window.unboundedPreceding, 0)
-    after = w.rowsBetween(1, Window.unboundedFollowing)
+    # The next value is the last one seen from the other end: a frame that only grows costs one step per row.
+    after = (Window.partitionBy(*keys).orderBy(F.col("minute_s").desc())
+             .rowsBetween(Window.unboundedPreceding, -1))
     cols = [*[F.col(k) for k in keys], F.col("minute_s"), F.lead("minute_s").over(w).alias("_next")]
     for c in fill:
         cols.append(F.last(c, ignorenulls=True).over(upto).alias(f"_f_{c}"))
@@ -186,7 +188,7 @@ def minute_grid(kept: DataFrame, fill: Sequence[str] = (), interpolate: Sequence
         point = F.when(F.col(c).isNotNull() & ~F.isnan(F.col(c)),
                        F.struct(F.col("minute_s").alias("t"), F.col(c).cast("double").alias("v")))
         cols.append(F.last(point, ignorenulls=True).over(upto).alias(f"_p_{c}"))
-        cols.append(F.first(point, ignorenulls=True).over(after).alias(f"_n_{c}"))
+        cols.append(F.last(point, ignorenulls=True).over(after).alias(f"_n_{c}"))
     for c in carry:
         cols.append(F.col(c).alias(f"_c_{c}"))
     spans = kept.select(*cols)

@@ -74,7 +74,7 @@ def _model_engine_data(records: DataFrame, aircraft_engines: DataFrame, engines:
 
 
 def _fuel_columns(df: DataFrame):
-    tas_kt = units.ms_to_kt(F.col("true_airspeed_ms"))
+    tas_kt = units.kmh_to_kt(F.col("true_airspeed_ms"))  # the column holds km/h
     alt_ft = units.m_to_ft(F.col("altitude"))
     vs_fpm = units.ms_to_fpm(F.col("vertical_speed"))
     n = F.col("aircraft_num_engines")
@@ -106,7 +106,7 @@ def nox_co_hc_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     d = ff.join(sized_broadcast(dim), F.col("engine_type") == F.col("_e"), "left")
     eng = {c: F.col(f"_m_{c}") for c in cols}
     idx = perf.bffm2_indices(F.col("fuel_flow"), F.col("aircraft_num_engines"),
-                             units.ms_to_kt(F.col("true_airspeed_ms")), units.m_to_ft(F.col("altitude")), eng)
+                             units.kmh_to_kt(F.col("true_airspeed_ms")), units.m_to_ft(F.col("altitude")), eng)
     ok = F.col("fuel_flow").isNotNull() & (F.col("fuel_flow") > 0) & F.col("_e").isNotNull()
     fl = perf.flows(F.col("fuel_flow"), ok, idx)
     return d.select("flight_id", "current_flight_time", "engine_type", "fuel_flow",

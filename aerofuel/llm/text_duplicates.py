@@ -26,6 +26,8 @@ SHINGLE_WORDS = 5
 # A pair at 0.8 shares no band with a probability of (1 - 0.8 ** 5) ** 26 = 3e-5.
 BANDS, BAND_ROWS = 26, 5
 POSITIONS = BANDS * BAND_ROWS
+# Counters that tell rare shingles from frequent ones.
+SLOTS = 1 << 16
 WORD = re.compile(r"\w+")
 KEPT_WORDS = 300_000
 
@@ -133,6 +135,54 @@ def _similarity(a: pd.Series, b: pd.Series) -> pd.Series:
     return pd.Series([_overlap(x, y) for x, y in zip(a, b, strict=True)], dtype=float)
 
 
+def _elements(shingles: bytes) -> np.ndarray:
+    """Hashes of a multiset's shingles, where the second, third and later copies of one count as others."""
+    x = np.frombuffer(shingles, "<u4").astype(np.uint64)
+    copy = np.arange(len(x)) - np.searchsorted(x, x)
+    return _mix(x | copy.astype(np.uint64) << np.uint64(32), 23)
+
+
+def _prefix_pairs(nodes: DataFrame, similarity: float) -> DataFrame:
+    """Pairs of ``nodes`` in different components that may be similar enough; none that is gets lost.
+
+    ``nodes`` holds node, n, component and shingles.  Put the elements of all
+    multisets in one order, rare ones first.  Two multisets that overlap enough
+    then share one among the first few of each, so only those are joined on:
+    texts that have nothing but frequent passages in common don't meet.
+    """
+    def tally(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        n = np.zeros(SLOTS, np.int64)
+        for f in frames:
+            for s in f["shingles"]:
+                n += np.bincount((_elements(s) % np.uint64(SLOTS)).astype(np.int64), minlength=SLOTS)
+        yield pd.DataFrame({"slot": np.flatnonzero(n), "n": n[n > 0]})
+
+    frequency = np.zeros(SLOTS, np.int64)
+    for slot, n in nodes.select("shingles").mapInPandas(tally, "slot int, n long").groupBy("slot").agg(F.sum("n")).collect():
+        frequency[slot] = n  # at most one row for each slot
+
+    def first(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for f in frames:
+            for node, n, component, s in zip(f["node"], f["n"], f["component"], f["shingles"], strict=True):
+                x = _elements(s)
+                x = x[np.lexsort((x, frequency[(x % np.uint64(SLOTS)).astype(np.int64)]))]
+                x = x[:n - int(np.ceil(similarity * n - 1e-9)) + 1].view(np.int64)
+                yield pd.DataFrame({"element": x, "at": np.arange(len(x)), "node": node, "n": n, "component": component})
+
+    listed = saved(nodes.mapInPandas(first, "element long, at int, node long, n int, component long"), "text-prefixes")
+    # Rows of an element's largest component needn't meet each other.
+    largest = (listed.groupBy("element", "component").agg(F.count("*").alias("size")).groupBy("element")
+               .agg(F.max_by("component", "size").alias("largest"), F.count("*").alias("components"))
+               .where("components > 1").select("element", "largest"))
+    rest = listed.join(largest, "element").where("component != largest").select(
+        "element", *[F.col(c).alias(f"{c}_") for c in ("at", "node", "n", "component")])
+    # At the first element that a pair shares, what follows in both must make up the overlap.
+    enough = F.least(F.col("n") - F.col("at"), F.col("n_") - F.col("at_")) >= (
+        similarity / (1 + similarity) * (F.col("n") + F.col("n_")) - 1e-6)
+    return listed.join(rest, "element").where((F.col("component") != F.col("component_")) & enough).select(
+        F.least("node", "node_").alias("a"), F.greatest("node", "node_").alias("b"), F.col("n").alias("an"), F.col("n_").alias("bn"))
+
+
 def near_duplicates(docs: DataFrame, similarity: float = 0.8, id_column: str = "doc_id",
                     text_column: str = "text", leader_rounds: int = 3) -> DataFrame:
     """Groups of documents linked by a weighted Jaccard similarity of at least ``similarity``.
@@ -145,8 +195,9 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, id_column: str = "
 
     Within a band's bucket every document is first compared with one leader, which
     joins most of a large group without pairing its members.  Buckets that still
-    hold several groups get other leaders for ``leader_rounds`` rounds, and then
-    all their remaining pairs across groups are compared, so no link is missed.
+    hold several groups get other leaders for ``leader_rounds`` rounds.  What is
+    left is compared across groups wherever two texts share a rare enough shingle,
+    which all similar pairs do, so no link is missed.
     """
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
 
@@ -191,14 +242,12 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, id_column: str = "
                 F.least("node", "leader.node").alias("a"), F.greatest("node", "leader.node").alias("b"),
                 F.col("n").alias("an"), F.col("leader.n").alias("bn"))
         else:
-            other = live.select("bucket", F.col("node").alias("b"), F.col("n").alias("bn"), F.col("component").alias("c"))
-            pairs = live.join(other, "bucket").where(
-                (F.col("component") < F.col("c"))
-                & (F.least("n", "bn") >= similarity * F.greatest("n", "bn"))).select(
-                F.col("node").alias("a"), "b", F.col("n").alias("an"), "bn")
+            pairs = _prefix_pairs(live.select("node", "n", "component").distinct().join(shingles, "node"), similarity)
         found = compared(pairs)
         links = found if links is None else links.unionByName(found)
         groups = saved(connected_components(links), "text-groups")
+        if turn == leader_rounds:
+            break
         live = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
         several = live.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where(
             "x != y").select("bucket")

@@ -62,10 +62,15 @@ def route_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.max("altitude").alias("max_altitude")))
 
 
-def approx_distinct_flights_per_route(spark: SparkSession, data_dir: str, rsd: float = 0.02) -> DataFrame:
-    """HyperLogLog++ estimate of distinct flights per route and day (rsd 2%)."""
+def approx_distinct_flights_per_route(spark: SparkSession, data_dir: str, lg_k: int = 14) -> DataFrame:
+    """Estimate of distinct flights per route and day from HyperLogLog sketches of 2 ** ``lg_k`` registers.
+
+    The standard error is below 1%; a group of up to a thousand flights or so is
+    kept as a plain list of hashes, which is smaller and as good as exact.
+    """
+    flight = F.when(F.col("flight_id").isNotNull(), F.xxhash64("flight_id"))
     return (_with_day(spark, data_dir).groupBy("route", "day")
-            .agg(F.approx_count_distinct("flight_id", rsd).alias("approx_flights"),
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg(flight, lg_k)).alias("approx_flights"),
                  F.count(F.lit(1)).alias("n_fixes")))
 
 

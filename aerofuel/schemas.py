@@ -100,21 +100,6 @@ FEATURE_COLUMNS = [n for n, _ in FEATURE_FIELDS]
 KEY_COLUMNS = ["flight_id", "latitude", "longitude", "current_flight_time", "flight_level"]
 EVENT_TIME = "current_flight_time"
 
-# Per-flight attributes carried forward onto a minute grid, and moving
-# quantities filled by interpolation.
-STATIC_COLUMNS = [
-    "aircraft_iata_code", "aircraft_icao_code", "aircraft_mtow_kg", "aircraft_malw_kg",
-    "aircraft_engine_class", "aircraft_num_engines", "airline_name", "arrival_city",
-    "departure_city", "departure_country", "arrival_country", "route", "engine_type", "flight_id",
-]
-DYNAMIC_COLUMNS = [
-    "altitude", "direction", "horizontal_speed", "latitude", "longitude", "vertical_speed",
-    "true_airspeed_ms", "departure_airport_lat", "departure_airport_long", "arrival_airport_lat",
-    "arrival_airport_long", "bypass_ratio", "cruise_thrust", "cruise_sfc", "ei_nox_to", "ei_nox_co",
-    "ei_nox_app", "ei_nox_idl", "ei_co_to", "ei_co_co", "ei_co_app", "ei_co_idl", "co2_flow",
-    "h2o_flow", "fuel_flow",
-]
-
 # Route-minute features used by the fuel models, in model order.
 ROUTE_FEATURE_COLUMNS = [
     "route", "total_distance", "hour_of_day", "minute_of_hour", "day_of_week", "day_of_month", "month",

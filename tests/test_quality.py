@@ -66,4 +66,14 @@ def test_approx_distinct_close_to_exact(spark, data_root):
     exact = {(r.route, r.day): r.n_flights for r in qplans.route_daily_activity(spark, d).collect()}
     assert approx.keys() == exact.keys()
     for k, v in exact.items():
-        assert abs(approx[k] - v) <= max(1, 0.05 * v)
+        assert abs(approx[k] - v) <= 0.05 * v
+
+
+def test_approx_distinct_of_groups_of_all_sizes(spark, tmp_path):
+    from aerofuel.plans import quality as qplans
+    sizes = {f"r{i}": n for i, n in enumerate([10] * 50 + [100] * 20 + [1000] * 10)}
+    rows = [(r, f"{r}-{i}", 0) for r, n in sizes.items() for i in range(n)]
+    spark.createDataFrame(rows, "route string, flight_id string, current_flight_time long").write.parquet(
+        f"{tmp_path}/flight_features.parquet")
+    for r in qplans.approx_distinct_flights_per_route(spark, str(tmp_path)).collect():
+        assert abs(r.approx_flights - sizes[r.route]) <= 0.05 * sizes[r.route]

@@ -151,19 +151,20 @@ def _is_main(tree: tuple | float, features: tuple) -> bool:
 
 
 def main_text(html: str | None, tree: tuple | float) -> str:
-    """The blocks of a page that the tree keeps, joined by line ends; empty if there are none."""
+    """The blocks of a page that the tree keeps, with an empty line between them; empty if there are none."""
     blocks = text_blocks(html or "")
     shape = [(0, 0.0), *((b[1], b[2]) for b in blocks), (0, 0.0)]
-    return "\n".join(b[0] for i, b in enumerate(blocks) if _is_main(
+    return "\n\n".join(b[0] for i, b in enumerate(blocks) if _is_main(
         tree, (*shape[i + 1], *shape[i], *shape[i + 2], b[3])))
 
 
 def extract(pages: DataFrame, html_column: str = "html", text_column: str = "text", examples: np.ndarray = EXAMPLES) -> DataFrame:
     """``pages`` with the main text of each whole page in place of its markup.
 
-    White space inside a block becomes one blank; a null page gives an empty
-    text.  ``examples`` is the labelled table the tree is trained on; another
-    column named ``text_column`` is replaced.
+    White space inside a block becomes one blank, and two line feeds stand
+    between blocks; a null page gives an empty text.  ``examples`` is the
+    labelled table the tree is trained on; another column named ``text_column``
+    is replaced.
     """
     kept = pages if text_column == html_column else pages.drop(text_column)
     table = with_all_neighbours(examples)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aerofuel.llm import jobs, language_id, packing, secret_scan, text_duplicates, toxicity
-from aerofuel.llm.common import saved
+from aerofuel.llm.common import new_name, saved
 from aerofuel.sources.tables import read_table
 
 
@@ -31,10 +31,16 @@ def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates: the one with the smallest id."""
-    groups = text_duplicates.near_duplicates(docs)
-    surplus = saved(groups.where("not kept").select("doc_id").distinct(), "surplus-documents")
-    return docs.join(surplus, "doc_id", "left_anti")
+    """One document of each group of near-duplicates: the one with the smallest id.
+
+    Rows are told apart by a number of their own, as ids can be null or repeated.
+    """
+    row = new_name(docs, "row")
+    numbered = saved(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
+    groups = text_duplicates.near_duplicates(numbered.select(row, "text"), id_column=row).select(row, "component_id")
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", row)
+    first = groups.join(numbered.select(row, "doc_id"), row).groupBy("component_id").agg(F.min_by(row, order).alias(row))
+    return numbered.join(saved(first.select(row), "first-documents"), row, "left_semi").select(docs.columns)
 
 
 @F.pandas_udf(T.StringType())

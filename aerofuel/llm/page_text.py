@@ -28,17 +28,27 @@ FURNITURE_NAME = re.compile(
     r"(?i)(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|alert|popup|modal|overlay|newsletter|"
     r"subscri\w*|signup|login|search|side-?bar|widget|menu|nav\w*|breadcrumbs?|foot\w*|head|header|masthead|comments?|respond|replies|"
     r"disqus|related|recommend\w*|share|sharing|social|pagination|pager|toolbar|copyright|legal|disclaimer)(?:$|[\s_-])")
+# Inside an article most of these words also name parts of it ("entry-header", "related-work"); only these whole names don't.
+FOREIGN_NAME = re.compile(
+    r"(?i)(?:ads?|ad[_-](?:box|slot|unit|banner|block|container|wrapper)|advert(?:s|isements?)?|sponsored(?:[_-](?:content|links?|posts?))?|"
+    r"comments?(?:[_-](?:list|area|section|form|thread|body|content|respond))?|respond|replies|disqus(?:_thread)?|"
+    r"(?:share|sharing|social)(?:[_-](?:bar|box|buttons?|icons?|links?|tools?))?|newsletter(?:[_-](?:box|form|signup))?|"
+    r"related[_-](?:articles?|links?|posts?|stories)|cookie[_-](?:banner|consent|notice)|popup|modal|breadcrumbs?|pagination|pager|"
+    r"side-?bar|widgets?|toolbar|copyright|subscribe|(?:login|search|signup|subscribe)[_-](?:bar|box|form))")
 FURNITURE_ROLE = frozenset("navigation banner contentinfo complementary search form alert dialog menu".split())
 WHITE_SPACE = re.compile(r"\s+")
 
 # Labelled blocks: words, link density, the same of the block before and after,
-# place (1 in an article, -1 in page furniture, 0 not told), 1 for main text.
+# place (1 in an article, 0.5 in a part of one whose name could also be that of page
+# furniture, -1 in page furniture, 0 not told), 1 for main text.
 EXAMPLES = np.array([
     (6, 1.0, 0, 0, 4, 1.0, -1, 0), (1, 1.0, 1, 1.0, 1, 1.0, -1, 0), (12, 0, 1, 1.0, 9, 0, -1, 0), (35, 0, 80, 0, 0, 0, -1, 0),
     (60, 0, 40, 0, 12, 0.1, -1, 0), (90, 0.1, 70, 0, 65, 0, -1, 0), (18, 0.3, 55, 0, 0, 0, -1, 0), (3, 0, 2, 0, 1, 0, -1, 0),
     (10, 0, 6, 1.0, 90, 0, 1, 1), (80, 0, 10, 0, 65, 0.05, 1, 1), (2, 0, 95, 0, 40, 0, 1, 1), (1, 0, 1, 0, 1, 0, 1, 1),
     (45, 0.1, 2, 0, 0, 0, 1, 1), (3, 0, 1, 1.0, 3, 0, 1, 1), (25, 0.4, 60, 0, 30, 0, 1, 1), (1, 0, 60, 0, 20, 1.0, 1, 1),
     (5, 1.0, 70, 0, 6, 1.0, 1, 0), (4, 1.0, 5, 1.0, 3, 1.0, 1, 0), (9, 0.9, 8, 1.0, 0, 0, 1, 0), (7, 1.0, 4, 1.0, 50, 0, 1, 0),
+    (9, 0, 0, 0, 85, 0, 0.5, 1), (2, 0, 70, 0, 60, 0, 0.5, 1), (75, 0.05, 2, 0, 40, 0, 0.5, 1), (24, 0.3, 50, 0, 9, 0, 0.5, 1),
+    (6, 0.6, 60, 0, 5, 1.0, 0.5, 0), (12, 0.6, 4, 1.0, 0, 0, 0.5, 0), (3, 1.0, 70, 0, 4, 1.0, 0.5, 0), (30, 0.7, 8, 1.0, 55, 0, 0.5, 0),
     (3, 1.0, 0, 0, 4, 1.0, 0, 0), (2, 1.0, 3, 1.0, 2, 1.0, 0, 0), (14, 0.8, 5, 1.0, 12, 0.7, 0, 0), (30, 0.6, 9, 1.0, 7, 1.0, 0, 0),
     (70, 0, 8, 0, 55, 0, 0, 1), (40, 0.05, 60, 0, 75, 0.1, 0, 1), (120, 0.1, 4, 1.0, 3, 0, 0, 1), (22, 0, 50, 0, 5, 0, 0, 1),
     (18, 0.1, 45, 0, 30, 0, 0, 1), (9, 0, 70, 0, 64, 0, 0, 1), (6, 0, 48, 0, 90, 0, 0, 1), (11, 0, 3, 0, 85, 0, 0, 1),
@@ -47,13 +57,26 @@ EXAMPLES = np.array([
 ])
 
 
+def _named_place(tag: str, attrs: list[tuple[str, str | None]], place: float) -> float:
+    """The place of an element by its class and id, if the element around it has ``place``."""
+    names = [(k, n) for k, v in attrs if k in ("class", "id") and v for n in v.split()]
+    if tag in ("html", "body", "article", "main") and place <= 0 or not names:
+        return place
+    # The ids of headings and sections are often made from their titles.
+    if place > 0 and any(FOREIGN_NAME.fullmatch(n) for k, n in names if k == "class" or tag == "div"):
+        return -1
+    if FURNITURE_NAME.search(" ".join(n for _, n in names)):
+        return 0.5 if place > 0 else -1
+    return place
+
+
 class _Blocks(HTMLParser):
     """Collects (text, words, link density, place) for each block of a page."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, int, float, int]] = []
-        self.open: list[tuple[str, int, bool]] = []  # name, place and whether text counts, for open elements
+        self.blocks: list[tuple[str, int, float, float]] = []
+        self.open: list[tuple[str, float, bool]] = []  # name, place and whether text counts, for open elements
         self.text: list[str] = []
         self.linked: list[str] = []
         self.links = 0
@@ -83,13 +106,14 @@ class _Blocks(HTMLParser):
         if tag in NO_TEXT:
             shown = False
         if place >= 0:
-            names = " ".join(v for k, v in attrs if k in ("class", "id") and v)
             role = next((v for k, v in attrs if k == "role" and v), "")
-            if (tag in FURNITURE or role in FURNITURE_ROLE or tag == "header" and place == 0
-                    or tag not in ("html", "body", "article", "main") and names and FURNITURE_NAME.search(names)):
+            named = _named_place(tag, attrs, place)
+            if tag in FURNITURE or role in FURNITURE_ROLE or tag == "header" and place == 0 or named < 0:
                 place = -1
             elif tag in ("article", "main") or role in ("main", "article"):
                 place = 1
+            else:
+                place = named
         self.open.append((tag, place, shown))
 
     def handle_endtag(self, tag: str) -> None:
@@ -109,7 +133,7 @@ class _Blocks(HTMLParser):
                 self.linked.append(f"{data} ")
 
 
-def text_blocks(html: str) -> list[tuple[str, int, float, int]]:
+def text_blocks(html: str) -> list[tuple[str, int, float, float]]:
     """Text, word count, link density and place of each block, in page order."""
     parser = _Blocks()
     parser.feed(html)

@@ -23,6 +23,8 @@ INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em fo
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 NO_TEXT = frozenset("script style head title noscript template iframe object svg math canvas audio video select textarea "
                     "button option datalist".split())
+# What can stand in a head; its end tag may be left out.
+IN_HEAD = frozenset("base basefont bgsound head link meta noframes noscript script style template title".split())
 FURNITURE = frozenset("nav footer aside form menu dialog".split())
 FURNITURE_NAME = re.compile(
     r"(?i)(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|alert|popup|modal|overlay|newsletter|"
@@ -89,7 +91,15 @@ class _Blocks(HTMLParser):
                                 self.open[-1][1] if self.open else 0))
         self.text, self.linked = [], []
 
+    def _end_head(self, tag: str = "") -> None:
+        """Close an open head before a body, or before anything else that can't stand in it."""
+        if tag == "body":
+            del self.open[next((i for i, x in enumerate(self.open) if x[0] == "head"), len(self.open)):]
+        elif tag not in IN_HEAD and self.open and self.open[-1][0] == "head":
+            self.open.pop()
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        self._end_head(tag)
         if tag == "br":
             self.text.append(" ")
         if tag in VOID:
@@ -127,6 +137,8 @@ class _Blocks(HTMLParser):
             self.links = 0
 
     def handle_data(self, data: str) -> None:
+        if data.strip():
+            self._end_head()
         if not self.open or self.open[-1][2]:
             self.text.append(data)
             if self.links:

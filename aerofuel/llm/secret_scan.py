@@ -3,7 +3,7 @@
 Patterns find credentials with a known form.  Other strings that merely look
 random are candidates: their hashes are counted over the whole corpus by
 repository and owner.  A value that many owners hold is a copied example; one
-that stays with a single owner looks live and is reported too.
+that stays with few owners looks live and is reported too.
 """
 
 from __future__ import annotations
@@ -59,7 +59,7 @@ def scan(docs: DataFrame, text_column: str = "text", repository_column: str = "d
     ``owners`` count the distinct holders of the value in all of ``docs`` (nulls
     count as one holder).  ``live`` is false for a value with ``example_owners``
     or more owners.  Matches of the known forms are always listed; a random-looking
-    string only if a single owner has it.  The text column goes unless
+    string only if it is live.  The text column goes unless
     ``keep_text``; a column named ``secrets`` is replaced.
     """
     kept = docs.drop("secrets")
@@ -83,8 +83,8 @@ def scan(docs: DataFrame, text_column: str = "text", repository_column: str = "d
     holders = (each.select("s.value", "owner", "repository").distinct()
                .groupBy("value", "owner").agg(F.count("*").alias("repositories"))
                .groupBy("value").agg(F.sum("repositories").alias("repositories"), F.count("*").alias("owners")))
-    weighed = (each.select("row", "s.*").join(holders, "value").where((F.col("kind") != OWNED) | (F.col("owners") == 1))
-               .withColumn("live", F.col("owners") < example_owners)
+    weighed = (each.select("row", "s.*").join(holders, "value").withColumn("live", F.col("owners") < example_owners)
+               .where((F.col("kind") != OWNED) | F.col("live"))
                .groupBy("row").agg(F.array_sort(F.collect_list(F.struct(*SPAN))).alias(weighed_name)))
     none = F.array().cast("array<struct<start:int,kind:int,end:int,repositories:bigint,owners:bigint,live:boolean>>")
     names = [f"`{f.name}`" for f in out]

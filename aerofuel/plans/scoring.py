@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.ml import PipelineModel
@@ -16,7 +17,9 @@ from aerofuel.plans.routes import DEFAULT_CUTOFF, route_feature_frame
 from aerofuel.plans.tracks import DEFAULT_AIRLINE
 from aerofuel.schemas import FEATURE_COLUMNS, KEY_COLUMNS
 from aerofuel.session import fresh_dir
-from aerofuel.sources.tables import ENRICHED_MESSAGES, FLIGHT_FEATURES, read_table
+from aerofuel.sources.tables import ENRICHED_MESSAGES, FLIGHT_FEATURES, MODEL_VERSIONS, read_table
+
+LOG = logging.getLogger(__name__)
 
 
 def live_features(spark: SparkSession, data_dir: str, now: int | None = None, n_minutes: int = 10) -> DataFrame:
@@ -63,20 +66,22 @@ def live_route_scoring(spark: SparkSession, data_dir: str, routes: Sequence[str]
     """Summed predicted fuel per requested route over the live key window.
 
     The model is the newest registered version of the given kind and
-    status (from ``registry``; a linear model is trained and registered
-    first, on ``train_airline``'s history, when none can be loaded).  Live
+    status, from ``registry`` or else the landed table of model versions.  If
+    it can't be loaded, a linear model is trained on ``train_airline``'s
+    history instead, and a warning is logged.  Live
     feature rows (of ``airline``, all airlines by default) go through the
     same route-minute feature chain as training; all requested routes are
     scored in one job and routes without live rows get 0.
     """
-    path = resolve_model(spark, registry, model_kind, status) if registry is not None else None
-    model = None
+    path = resolve_model(spark, read_table(spark, data_dir, MODEL_VERSIONS) if registry is None else registry, model_kind, status)
+    model, why = None, "none is registered"
     if path:
         try:
             model = PipelineModel.load(path)
-        except Exception:
-            model = None
+        except Exception as e:
+            why = f"{path} can't be loaded ({str(e).partition(chr(10))[0]})"
     if model is None:
+        LOG.warning("No %s model with status %s: %s; a new linear model is trained", model_kind, status, why)
         path, _ = _train_linear(spark, data_dir, train_airline, cutoff)
         model = PipelineModel.load(path)
     feats = route_feature_frame(live_features(spark, data_dir, now, n_minutes), airline)

@@ -24,6 +24,8 @@ from aerofuel.llm.common import runs
 UNDETERMINED = "und"
 ORDERS = (1, 2, 3, 4)
 BLANK = 32
+# A text with a smaller share of known n-grams is in none of the languages: the fill of the filter alone gives about 0.01.
+LEAST_KNOWN = 0.05
 LETTER = re.compile(r"[^\W\d_]")
 # Odd 64-bit multipliers of the hash functions.
 MIX, FIRST, SECOND = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
@@ -122,7 +124,7 @@ def spark_map(values: dict[str, float]):
 
 
 def _decide(texts: list[str], model: LanguageModel, by_chance: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Index of the best language and a score from 0 to 1 for each text."""
+    """Index of the best language and a score from 0 to 1 for each text; 0 if it is in none of them."""
     hashes, source = _grams(texts)
     first, second = _slots(hashes, len(model.masks))
     n = np.bincount(source, minlength=len(texts)).astype(float)
@@ -134,14 +136,15 @@ def _decide(texts: list[str], model: LanguageModel, by_chance: np.ndarray) -> tu
     hits = np.maximum(0, (hits - n[:, None] * by_chance) / np.maximum(1e-9, 1 - by_chance))
     best = hits.argmax(1)
     ordered = np.sort(np.concatenate([np.zeros((len(texts), 1)), hits], axis=1), axis=1)
-    return best, np.where(ordered[:, -1] > 0, ordered[:, -1] / np.maximum(1e-9, ordered[:, -1] + ordered[:, -2]), 0.0)
+    return best, np.where(ordered[:, -1] > LEAST_KNOWN * n, ordered[:, -1] / np.maximum(1e-9, ordered[:, -1] + ordered[:, -2]), 0.0)
 
 
 def predict(docs: DataFrame, model: LanguageModel, text_column: str = "text",
             language_column: str = "lang_pred", score_column: str = "score") -> DataFrame:
     """``docs`` with the language of each whole text and a score from 0 to 1.
 
-    The score is the best language's share of the hits of the best two.  Texts
+    The score is the best language's share of the hits of the best two, or 0 if
+    hardly any n-gram of the text is known in any language.  Texts
     that are null or have no letter, and all texts if no language was learned,
     get ``und`` and 0.  Columns with the names of the two new ones are replaced.
     """

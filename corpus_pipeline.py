@@ -25,9 +25,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_unknown_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with letters in them, whose language can therefore be told."""
+    """Documents with letters in them and known n-grams of at least one language."""
     found = language_id.predict(docs, language_id.fit(docs), language_column="found_language", score_column="found_score")
-    return found.where(F.col("found_language") != language_id.UNDETERMINED).drop("found_language", "found_score")
+    known = (F.col("found_language") != language_id.UNDETERMINED) & (F.col("found_score") > 0)
+    return found.where(known).drop("found_language", "found_score")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

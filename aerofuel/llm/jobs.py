@@ -12,8 +12,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from aerofuel.llm import (embedding_duplicates, language_id, language_model, packing, page_text, secret_scan, subwords,
-                          text_duplicates, top_k, toxicity)
+from aerofuel.llm import (contamination, embedding_duplicates, language_id, language_model, packing, page_text, secret_scan,
+                          subwords, term_divergence, text_duplicates, top_k, toxicity)
 from aerofuel.llm.common import id_remainder
 from aerofuel.sources.tables import read_table
 
@@ -109,3 +109,18 @@ def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every web page."""
     pages = read_table(spark, data_dir, "pages").select("page_id", "url", "html")
     return page_text.extract(pages).withColumn("n_chars", F.length("text").cast("long"))
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language lie apart in their words, and the words that mark each source."""
+    return term_divergence.divergence(read_table(spark, data_dir, "documents").select("lang", "source", "text"))
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words of every document that repeat ten or more consecutive words of a benchmark item."""
+    indexes = contamination.build(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    found = contamination.search(indexes, read_table(spark, data_dir, "benchmark"))
+    n_hit = F.expr("aggregate(spans, 0L, (n, s) -> n + s.end - s.start)")
+    ids = F.array_join(F.array_sort(F.col("items").cast("array<string>")), ",")
+    return found.select(F.col("id").alias("doc_id"), "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+                        F.sha2(ids.cast("binary"), 256).alias("items_sha256"), (n_hit > 0).alias("contaminated"), "spans")

@@ -10,66 +10,84 @@ The report then takes in the texts of the few words that it names.
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from aerofuel.llm.common import saved
 
 TERM = re.compile(rb"[a-z\x80-\xff]+")
 SCALE = 1_000_000_000
-# Words that a task holds before it writes out their counts, and the bytes of these words.
-HELD_TERMS, HELD_BYTES = 300_000, 30_000_000
-
-
-def _counted(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Occurrences and documents of each word, summed over many texts of a language and source."""
-    def rows() -> pd.DataFrame:
-        out = [(lang, source, term.decode(), n, documents[term])
-               for (lang, source), (terms, documents) in held.items() for term, n in terms.items()]
-        return pd.DataFrame(out, columns=["lang", "source", "term", "n", "documents"])
-
-    held = defaultdict(lambda: (Counter(), Counter()))
-    many = size = 0
-    for f in frames:
-        for lang, source, text in zip(f["lang"], f["source"], f["text"], strict=True):
-            found = TERM.findall(text.encode().lower())  # bytes: only A to Z are lowered
-            terms, documents = held[lang, source]
-            before = len(terms)
-            terms.update(found)
-            documents.update(set(found))
-            many += len(terms) - before
-            size += max(map(len, found), default=0) * (len(terms) - before)
-            if many > HELD_TERMS or size > HELD_BYTES:
-                yield rows()
-                held.clear()
-                many = size = 0
-    yield rows()
-
-
-def _share(n: str, total: str) -> F.Column:
-    """1 + floor(SCALE * (n + 2) / total), exact for any count."""
-    return F.expr(f"1 + (({SCALE}bd * (cast({n} as decimal(18, 0)) + 2)) div cast({total} as decimal(20, 0)))")
-
-
-def _gaps(frames: Iterator[pd.DataFrame], absent: dict[str, dict[str, int]]) -> Iterator[pd.DataFrame]:
+# Words, occurrences and bytes of different words that a task holds before it writes out their counts.
+HELD_TERMS, HELD_OCCURRENCES, HELD_BYTES = 600_000, 4_000_000, 50_000_000
+
+
+class Counts:
+    """Occurrences of words by source, and the documents that hold them, over many texts of a language."""
+
+    def __init__(self):
+        self.numbers: dict[bytes, int] = defaultdict()
+        self.numbers.default_factory = self.numbers.__len__
+        self.found, self.once = [], []
+
+    def add(self, words: list[bytes], source: int, sources: int) -> None:
+        terms = np.fromiter(map(self.numbers.__getitem__, words), np.int64, len(words))
+        self.found.append(terms * sources + source)
+        self.once.append(np.unique(terms))
+
+    def rows(self, lang: str, sources: int) -> pa.RecordBatch:
+        """One row for each word, with a list of its sources and the occurrences in each."""
+        keys, n = np.unique(np.concatenate(self.found), return_counts=True)
+        ends = np.searchsorted(keys, np.arange(len(self.numbers) + 1) * sources).astype(np.int32)
+        documents = np.bincount(np.concatenate(self.once), minlength=len(self.numbers))
+        words = pa.array(list(self.numbers), pa.binary()).cast(pa.string())
+        return pa.RecordBatch.from_pydict({
+            "lang": pa.array([lang] * len(words)), "term": words, "documents": pa.array(documents, pa.int64()),
+            "source": pa.ListArray.from_arrays(ends, pa.array(keys % sources, pa.int32())),
+            "n": pa.ListArray.from_arrays(ends, pa.array(n, pa.int32()))})
+
+
+def _counted(batches: Iterator[pa.RecordBatch], places: dict[str, dict[str, int]]) -> Iterator[pa.RecordBatch]:
+    """Counts of the words of all texts; ``places`` numbers the sources of each language."""
+    held: dict[str, Counts] = defaultdict(Counts)
+    occurrences = size = 0
+
+    def flush() -> Iterator[pa.RecordBatch]:
+        for lang, counts in held.items():
+            if counts.numbers:
+                yield counts.rows(lang, len(places[lang]))
+        held.clear()
+
+    for batch in batches:
+        for lang, source, text in zip(*[batch.column(c) for c in ("lang", "source", "text")], strict=True):
+            lang, words = lang.as_py(), TERM.findall(text.as_py().encode().lower())  # bytes: only A to Z are lowered
+            before = len(held[lang].numbers)
+            held[lang].add(words, places[lang][source.as_py()], len(places[lang]))
+            occurrences += len(words)
+            size += (len(held[lang].numbers) - before) * max(map(len, words), default=0)
+            if occurrences > HELD_OCCURRENCES or size > HELD_BYTES or sum(len(c.numbers) for c in held.values()) > HELD_TERMS:
+                yield from flush()
+                occurrences = size = 0
+    yield from flush()
+
+
+def _gaps(frames: Iterator[pd.DataFrame], absent: dict[str, list[int]]) -> Iterator[pd.DataFrame]:
     """Summed gaps of all pairs of sources over the words of a partition, whose rows lie together word by word.
 
     ``absent`` holds, for each language, the share that each source gives a word it lacks.
     """
-    places = {lang: {s: i for i, s in enumerate(of)} for lang, of in absent.items()}
-    sums = {}
+    sums: dict[str, np.ndarray] = {}
 
     def add(f: pd.DataFrame) -> None:
         for lang, rows in f.groupby("lang", sort=False):
-            word = np.cumsum(np.concatenate([[0], (rows["digest"].to_numpy()[1:] != rows["digest"].to_numpy()[:-1])
-                                             | (rows["split"].to_numpy()[1:] != rows["split"].to_numpy()[:-1])]))
-            shares = np.repeat(np.array([*absent[lang].values()], np.int64)[:, None], word[-1] + 1, 1)
-            shares[rows["source"].map(places[lang]).to_numpy(), word] = rows["share"]
+            word = (rows[["digest", "split"]] != rows[["digest", "split"]].shift()).any(axis=1).cumsum().to_numpy() - 1
+            shares = np.repeat(np.array(absent[lang])[:, None], word[-1] + 1, 1)
+            shares[rows["source"].to_numpy(), word] = rows["share"]
             total = sums.setdefault(lang, np.zeros((len(shares), len(shares)), np.int64))
             for i, p in enumerate(shares[:-1]):
                 q = shares[i + 1:]
@@ -89,10 +107,14 @@ def _gaps(frames: Iterator[pd.DataFrame], absent: dict[str, dict[str, int]]) ->
     if kept is not None:
         add(kept)
     for lang, total in sums.items():
-        names = list(absent[lang])
-        i, j = np.triu_indices(len(names), 1)
+        i, j = np.triu_indices(len(total), 1)
         for a, b in ((i, j), (j, i)):
-            yield pd.DataFrame({"lang": lang, "source": [names[x] for x in a], "item": [names[x] for x in b], "value": total[i, j]})
+            yield pd.DataFrame({"lang": lang, "a": a, "b": b, "value": total[i, j]})
+
+
+def _share(n: str, total: str) -> Column:
+    """1 + floor(SCALE * (n + 2) / total), exact for any count."""
+    return F.expr(f"1 + (({SCALE}bd * (cast({n} as decimal(18, 0)) + 2)) div cast({total} as decimal(20, 0)))")
 
 
 def divergence(docs: DataFrame, min_documents: int = 10, top: int = 10, digest_bits: int = 64) -> DataFrame:
@@ -112,57 +134,66 @@ def divergence(docs: DataFrame, min_documents: int = 10, top: int = 10, digest_b
     Repeated rows count each; no documents give no rows.
 
     Names and sizes of sources pass through the driver, and tasks hold one number
-    for each pair of a language's sources, as the report does.  Fewer
-    ``digest_bits`` only make words share digests, which changes no result.
+    for each pair of a language's sources, as the report does.  With fewer
+    ``digest_bits`` more words share a digest, which changes no result.
     """
+    spark = docs.sparkSession
     texts = docs.select(*[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")])
-    digest = F.shiftrightunsigned(F.xxhash64("term"), 64 - digest_bits) if digest_bits < 64 else F.xxhash64("term")
-    terms = saved(texts.mapInPandas(_counted, "lang string, source string, term string, n long, documents long")
+    places: dict[str, dict[str, int]] = defaultdict(dict)
+    for lang, source in sorted(texts.select("lang", "source").distinct().collect()):
+        places[lang][source] = len(places[lang])
+    places = dict(places)
+    digest = F.xxhash64("term") if digest_bits == 64 else F.shiftrightunsigned(F.xxhash64("term"), 64 - digest_bits)
+    terms = saved(texts.mapInArrow(lambda batches: _counted(batches, places),
+                                   "lang string, term string, documents long, source array<int>, n array<int>")
                   .withColumn("digest", digest), "term-counts")
 
     def frequent(rows: DataFrame, *key: str) -> DataFrame:
         """Occurrences by source of the words in enough documents of their language; one shuffle serves all steps."""
-        by_source = rows.repartition("lang", *key).groupBy("lang", *key, "source").agg(
-            F.sum("n").alias("n"), F.sum("documents").alias("documents"))
+        single = rows.select("lang", *key, "documents", "source", "n").repartition("lang", *key).select(
+            "lang", *key, "documents", F.posexplode(F.arrays_zip("source", "n")).alias("at", "c"))
+        by_source = single.groupBy("lang", *key, F.col("c.source").alias("source")).agg(
+            F.sum("c.n").alias("n"), F.sum(F.when(F.col("at") == 0, F.col("documents"))).alias("documents"))
         word = Window.partitionBy("lang", *key)
-        return by_source.select("*", F.sum("documents").over(word).alias("d"), F.sum("n").over(word).alias("lang_n")).where(
-            F.col("d") >= min_documents).drop("d", "documents")
+        return by_source.select("lang", *key, "source", "n", F.sum("documents").over(word).alias("documents"),
+                                F.sum("n").over(word).alias("lang_n")).where(F.col("documents") >= min_documents)
 
-    by_digest = saved(frequent(terms.select("lang", "source", "digest", "n", "documents"), "digest"), "frequent-digests")
+    by_digest = saved(frequent(terms, "digest"), "frequent-digests")
     names = saved(terms.select("digest", "term").join(by_digest.select("digest").distinct(), "digest", "left_semi")
                   .groupBy("digest").agg(F.min("term").alias("term"), F.max("term").alias("last")), "digest-texts")
     shared = names.where("term != last").select("digest")
-    counts = by_digest.join(shared, "digest", "left_anti").withColumn("split", F.lit(None).cast("string")).unionByName(
-        frequent(terms.join(shared, "digest", "left_semi").withColumnRenamed("term", "split"), "digest", "split"))
-    counts = saved(counts, "frequent-terms")
-
-    langs = counts.select("lang", "digest", "split", "lang_n").distinct().groupBy("lang").agg(
-        F.count("*").alias("terms"), F.sum("lang_n").alias("lang_total"))
-    groups = texts.select("lang", "source").distinct().join(
-        counts.groupBy("lang", "source").agg(F.sum("n").alias("total")), ["lang", "source"], "left").join(langs, "lang", "left")
-    groups = saved(groups.select("lang", "source", F.coalesce("total", F.lit(0)).alias("total"),
-                                 F.coalesce("terms", F.lit(0)).alias("terms"), "lang_total"), "sources")
-    absent: dict[str, dict[str, int]] = defaultdict(dict)
-    for lang, source, total, v, _ in groups.collect():  # one row for each source of a language
-        absent[lang][source] = 1 + 2 * SCALE // (total + 2 * v) if v else 0
-
-    shares = counts.join(groups, ["lang", "source"]).select(
-        "lang", "source", "digest", "split", _share("n", "total + 2 * terms").alias("share"),
-        _share("lang_n", "lang_total + 2 * terms").alias("lang_share"))
+    counts = saved(by_digest.join(shared, "digest", "left_anti").withColumn("split", F.lit(None).cast("string")).unionByName(
+        frequent(terms.join(shared, "digest", "left_semi").withColumnRenamed("term", "split"), "digest", "split")), "frequent-terms")
+
+    kept = dict(counts.select("lang", "digest", "split").distinct().groupBy("lang").agg(F.count("*")).collect())
+    found = {(lang, source): n for lang, source, n in counts.groupBy("lang", "source").agg(F.sum("n")).collect()}
+    sources = []  # with what the counts of each are divided by
+    for lang, of in places.items():
+        more = 2 * kept.get(lang, 0)
+        whole = sum(found.get((lang, i), 0) for i in of.values()) + more
+        sources += [(lang, i, name, found.get((lang, i), 0) + more, whole) for name, i in of.items()]
+    absent: dict[str, list[int]] = defaultdict(list)
+    for lang, _, _, total, _ in sources:
+        absent[lang].append(1 + 2 * SCALE // total if total else 0)
     absent = dict(absent)
-    word_by_word = shares.select("lang", "source", "digest", "split", "share").repartition("lang", "digest").sortWithinPartitions(
-        "lang", "digest", "split")
-    summed = word_by_word.mapInPandas(lambda frames: _gaps(frames, absent), "lang string, source string, item string, value long")
-    pairs = groups.select("lang", "source").join(groups.select("lang", F.col("source").alias("item")), "lang").where(
-        "source != item").join(summed.groupBy("lang", "source", "item").agg(F.sum("value").alias("value")),
-                               ["lang", "source", "item"], "left").withColumn("value", F.coalesce("value", F.lit(0)))
+    groups = spark.createDataFrame(sources, "lang string, i int, name string, total long, lang_total long")
+
+    shares = counts.join(groups.withColumnRenamed("i", "source"), ["lang", "source"]).select(
+        "lang", F.col("name"), "source", "digest", "split", _share("n", "total").alias("share"), _share("lang_n", "lang_total").alias("lang_share"))
+    summed = (shares.select("lang", "source", "digest", "split", "share").repartition("lang", "digest")
+              .sortWithinPartitions("lang", "digest", "split")
+              .mapInPandas(lambda frames: _gaps(frames, absent), "lang string, a int, b int, value long")
+              .groupBy("lang", "a", "b").agg(F.sum("value").alias("value")))
+    pairs = (groups.select("lang", F.col("i").alias("a"), F.col("name").alias("source"))
+             .join(groups.select("lang", F.col("i").alias("b"), F.col("name").alias("item")), "lang").where("a != b")
+             .join(summed, ["lang", "a", "b"], "left").select("lang", "source", "item", F.coalesce("value", F.lit(0)).alias("value")))
 
     source = Window.partitionBy("lang", "source")
     gap = F.expr("(share - lang_share) * (share - lang_share) div (share + lang_share)")
     best = (shares.where("share > lang_share").withColumn("value", gap)
             .withColumn("place", F.rank().over(source.orderBy(F.desc("value")))).where(F.col("place") <= top))
     named = best.join(names.select("digest", "term"), "digest").select(
-        "lang", "source", F.coalesce("split", "term").alias("item"), "value")
+        "lang", F.col("name").alias("source"), F.coalesce("split", "term").alias("item"), "value")
     rank = F.row_number().over(source.orderBy(F.desc("value"), "item"))
 
     def part(rows: DataFrame, name: str) -> DataFrame:

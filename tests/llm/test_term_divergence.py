@@ -4,7 +4,7 @@ import random
 import re
 from collections import Counter, defaultdict
 
-import pandas as pd
+import pyarrow as pa
 import pytest
 
 from aerofuel.llm import term_divergence
@@ -61,7 +61,8 @@ def test_no_documents_no_report(spark):
 
 def test_counts_written_out_early_add_up(monkeypatch):
     monkeypatch.setattr(term_divergence, "HELD_TERMS", 2)
-    f = pd.DataFrame({"lang": ["en"] * 6, "source": ["a"] * 6, "text": ["x y z", "x x", "y", "q r s t", "x", ""]})
-    parts = pd.concat(term_divergence._counted(iter([f, f])))
-    total = parts.groupby("term")[["n", "documents"]].sum()
-    assert total.loc["x"].tolist() == [8, 6] and total.loc["y"].tolist() == [4, 4] and len(parts) > len(total)
+    batch = pa.RecordBatch.from_pydict({"lang": ["en"] * 6, "source": [*"ababab"], "text": ["x y z", "x x", "y", "q r s t", "x", ""]})
+    parts = pa.Table.from_batches(term_divergence._counted(iter([batch, batch]), {"en": {"a": 0, "b": 1}})).to_pandas()
+    x, y = (parts[parts["term"] == t] for t in "xy")
+    assert len(x) > 1 and x["documents"].sum() == 6 and sum(map(sum, x["n"])) == 8
+    assert sum(n for s, c in zip(y["source"], y["n"]) for i, n in zip(s, c) if i == 0) == 4

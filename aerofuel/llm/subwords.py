@@ -26,7 +26,8 @@ from aerofuel.llm.common import runs
 # Unicode white space, as the tokenizers' patterns know it.
 SPACE = r"\t-\r\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 WORD = re.compile(rf"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
-KEPT_WORDS = 300_000
+# Words that a worker remembers, and the characters of the longest of them.
+KEPT_WORDS, KEPT_CHARS = 200_000, 64
 # Tokens that must be the same at either end of a window around a join.
 AGREE = 4
 
@@ -49,7 +50,9 @@ class Encoder:
         self.known: dict[str, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        # The library's own results are many times larger than the ids, so few are held at once.
+        return [np.array(e.ids, "<u4").tobytes() for i in range(0, len(texts), 2_000)
+                for e in self.tokenizer.encode_batch_fast(texts[i:i + 2_000], add_special_tokens=False)]
 
     def encode(self, texts: Iterable[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
@@ -61,6 +64,9 @@ class Encoder:
             new = list({w for text in words for w in text if w not in known})
             known.update(zip(new, self._ids(new), strict=True))
             out += [b"".join(map(known.__getitem__, text)) for text in words]
+            for w in new:
+                if len(w) > KEPT_CHARS:
+                    del known[w]
         return out
 
 

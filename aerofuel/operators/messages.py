@@ -16,21 +16,21 @@ from pyspark.sql import types as T
 
 from aerofuel.schemas import FEATURE_COLUMNS, FEATURE_FIELDS, KEY_COLUMNS
 
-CORRUPT = "_corrupt_record"
 _TEXT_SCHEMA = T.StructType([T.StructField(n, T.StringType()) for n in FEATURE_COLUMNS])
-_LIST_SCHEMA = T.StructType([T.StructField("r", T.ArrayType(_TEXT_SCHEMA)), T.StructField(CORRUPT, T.StringType())])
-_JSON_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "allowNonNumericNumbers": "true"}
+_LIST_SCHEMA = T.ArrayType(_TEXT_SCHEMA)
+_JSON_OPTIONS = {"mode": "PERMISSIVE", "allowNonNumericNumbers": "true"}
+# Stands after the value in the list that is parsed; a flight id that no message has.
+_END = "\x7fend of message\x7f"
 
 
-def parsed(value: Column) -> Column:
-    """Struct of the record fields as JSON text; null unless the value is one JSON object and nothing else.
+def parsed_list(value: Column) -> Column:
+    """The value's JSON text read as the first of two elements of a list, the second being an end mark.
 
-    The parser stops after the first complete value, so the text is read as
-    the only element of a list: whatever follows the object breaks the list
-    or adds to it.
+    The parser stops after the first complete value and ignores what follows.
+    Only where the value is one JSON object and nothing else does the list hold
+    that object and the end mark.
     """
-    read = F.from_json(F.concat(F.lit('{"r":['), value, F.lit("]}")), _LIST_SCHEMA, _JSON_OPTIONS)
-    return F.when(read[CORRUPT].isNull() & (F.size(read["r"]) == 1), read["r"][0])
+    return F.from_json(F.concat(F.lit("["), value, F.lit(f',{{"flight_id":"{_END}"}}]')), _LIST_SCHEMA, _JSON_OPTIONS)
 
 
 def _unquote(text: Column) -> Column:
@@ -65,7 +65,9 @@ def decode(messages: DataFrame) -> DataFrame:
     # Parse once into its own column; every later expression reads fields of it.  The one-element
     # explode is a plan barrier: filters on the parsed fields cannot be pushed below it, so the
     # optimizer never copies the (expensive) parse into each predicate and projection.
-    with_json = messages.select("*", F.explode(F.array(parsed(F.col("msg_value")))).alias("_j"))
+    with_json = messages.select("*", F.explode(F.array(parsed_list(F.col("msg_value")))).alias("_list"))
+    whole = (F.size("_list") == 2) & (F.col("_list")[1]["flight_id"] == _END)
+    with_json = with_json.withColumn("_j", F.when(whole, F.col("_list")[0]))
     j = F.col("_j")
     decodable = j.isNotNull()
     flags = [F.when(j[k].isNull(), F.lit(k)) for k in KEY_COLUMNS]

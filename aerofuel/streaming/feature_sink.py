@@ -10,9 +10,6 @@ the latest row per five-column key over the log (highest message offset).
 
 from __future__ import annotations
 
-import hashlib
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,7 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 from aerofuel.functions.timecols import utc_day
 from aerofuel.operators import messages as msg
 from aerofuel.schemas import FEATURE_COLUMNS, FEATURE_SCHEMA, KEY_COLUMNS
-from aerofuel.streaming.common import batch_path, with_trigger
+from aerofuel.streaming.common import batch_path, batches_before, with_trigger
 
 LIVE_ROWS_PER_FLUSH = 1000
 HISTORICAL_ROWS_PER_FLUSH = 100000
@@ -70,31 +67,11 @@ def latest_with_offset(records: DataFrame) -> DataFrame:
             .select("_r.msg_offset", *[F.col(f"_r.{c}").alias(c) for c in FEATURE_COLUMNS]))
 
 
-def _batches_before(spark: SparkSession, table_dir: str, checkpoint_dir: str) -> int:
-    """Number to add to the batch ids of a checkpoint, which start at 0 in every new one.
-
-    Noted down at a checkpoint's first start, so that a restart finds the same
-    folders again while a new checkpoint goes on after all earlier batches.  One
-    stream at a time writes a table.
-    """
-    path = f"{table_dir}/_streams/{hashlib.sha256(checkpoint_dir.encode()).hexdigest()[:16]}"
-    try:
-        return int(spark.read.schema("before long").json(path).first()["before"])
-    except AnalysisException:
-        pass
-    try:
-        last = spark.read.schema(LOG_SCHEMA).parquet(f"{table_dir}/log").agg(F.max("batch_id")).first()[0]
-    except AnalysisException:
-        last = None
-    before = 1 + max(-1 if last is None else last, _compacted_upto(spark, table_dir) or -1)
-    spark.createDataFrame([(before,)], "before long").coalesce(1).write.json(path)
-    return before
-
-
 def start(messages: DataFrame, table_dir: str, checkpoint_dir: str, quarantine_dir: str,
           trigger: str | None = "60 seconds", online: bool = False) -> StreamingQuery:
     """Start the sink over a streaming DataFrame of raw messages."""
-    before = _batches_before(messages.sparkSession, table_dir, checkpoint_dir)
+    spark = messages.sparkSession
+    before = batches_before(spark, table_dir, checkpoint_dir, "log", _compacted_upto(spark, table_dir))
     observed = messages.observe("feature_sink_input", F.count(F.lit(1)).alias("messages"))
     writer = (observed.writeStream
               .foreachBatch(lambda df, bid: write_batch(df, before + bid, table_dir, quarantine_dir, online))

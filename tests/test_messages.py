@@ -71,3 +71,11 @@ def test_recent_windows(spark, feature_dir):
     assert got == [2600]                                  # strictly newer than now - 600
     got = sorted(r.current_flight_time for r in feature_store.recent_window_a(spark, d, now=2000, n_minutes=10).collect())
     assert got == [1401, 2000, 2600]
+
+
+def test_text_after_the_object_is_not_decodable(spark):
+    # Made-up values that go on after a complete object.
+    first, second = '{"flight_id":"a"}', '{"flight_id":"b"}'
+    values = [first, f" {first}\n", f'{first}],"z":[2', f"{first}],[{second}", f"{first},{second}", f"{first} x", f"[{first}]"]
+    got = msg.decode(messages(spark, values)).orderBy("msg_offset").collect()
+    assert [r.decodable for r in got] == [True, True] + [False] * 5

@@ -4,6 +4,10 @@ Rows: model_name, version (dotted text), status, path, rmse,
 feature_group_name, feature_group_version, feature_view_name,
 feature_view_version, registered_at.  Versions compare part by part as
 integers.
+
+A registry can be kept in a folder that several jobs share.  Each change writes
+the whole table under the next number, and readers take the newest one that is
+complete, so a registry is replaced in one step.
 """
 
 from __future__ import annotations
@@ -13,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from aerofuel.functions.versions import version_key
+from aerofuel.sources.tables import folder_names
 
 REGISTRY_SCHEMA = T.StructType([
     T.StructField("model_name", T.StringType()), T.StructField("version", T.StringType()),
@@ -79,3 +84,22 @@ def registry_row(spark: SparkSession, name: str, version: str, path: str, rmse:
     return spark.createDataFrame(
         [(name, version, status, path, float(rmse), feature_group, feature_group_version, feature_view,
           feature_view_version, now)], REGISTRY_SCHEMA)
+
+
+def _editions(spark: SparkSession, registry_dir: str) -> list[int]:
+    """Numbers of the complete tables in the folder; Spark marks a finished write with a ``_SUCCESS`` file."""
+    names = [n for n in folder_names(spark, registry_dir) if n.startswith("edition-")]
+    return sorted(int(n[8:]) for n in names if "_SUCCESS" in folder_names(spark, f"{registry_dir}/{n}"))
+
+
+def read_registry(spark: SparkSession, registry_dir: str) -> DataFrame | None:
+    """The registry kept in a folder, or None if nothing has been registered there."""
+    editions = _editions(spark, registry_dir)
+    return spark.read.schema(REGISTRY_SCHEMA).parquet(f"{registry_dir}/edition-{editions[-1]}") if editions else None
+
+
+def write_registry(registry: DataFrame, registry_dir: str) -> None:
+    """Replace the registry kept in a folder.  One job at a time writes it: a second one fails."""
+    spark = registry.sparkSession
+    number = 1 + max(_editions(spark, registry_dir), default=0)
+    registry.select(*REGISTRY_SCHEMA.fieldNames()).coalesce(1).write.mode("errorifexists").parquet(f"{registry_dir}/edition-{number}")

@@ -17,12 +17,12 @@ def has_data(raw: DataFrame) -> Column:
     return F.col("system.updated").isNotNull()
 
 
-def flatten(raw: DataFrame) -> DataFrame:
-    """The twenty flat flight columns of each raw record; values copied unchanged."""
+def flatten(raw: DataFrame, *more: Column) -> DataFrame:
+    """The twenty flat flight columns of each raw record, and ``more`` columns; values copied unchanged."""
     cols = [F.col(path).cast(t).alias(name) for name, path, t in FLAT_FIELDS]
     cols.append((F.col("speed.isGround") == F.lit(1)).alias("isGround"))
     cols.append(F.col("status").alias("flight_status"))
-    return raw.select(*cols)
+    return raw.select(*cols, *more)
 
 
 def not_placeholder(raw: DataFrame) -> Column:

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from aerofuel.functions.timecols import utc_day
+from aerofuel.operators import messages as msg
 from aerofuel.operators import quality
+from aerofuel.schemas import FEATURE_FIELDS
 from aerofuel.sources.tables import (AIRCRAFT_TYPES, AIRLINES, AIRPORTS, ENRICHED_MESSAGES, FLIGHT_FEATURES,
                                      POSITION_REPORTS, read_table)
 
@@ -86,3 +90,44 @@ def fuel_flow_quantiles(spark: SparkSession, data_dir: str, accuracy: int = 1000
     return (ff.groupBy("aircraft_icao_code")
             .agg(F.count(valid).alias("n"), q.alias("q"))
             .select("aircraft_icao_code", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90")))
+
+
+DRIFT_POINTS = 1000
+
+
+def _side(rows: DataFrame, columns: list[str]) -> dict[str, tuple]:
+    """Rows, present values, their mean and ``DRIFT_POINTS`` + 1 quantiles for each column; a fixed number of values."""
+    points = F.lit(np.linspace(0, 1, DRIFT_POINTS + 1))  # one literal; a list would make one of each number
+    aggregates = []
+    for c in columns:
+        present = F.when(~F.isnan(F.col(c).cast("double")), F.col(c).cast("double"))
+        aggregates.append(F.struct(F.count("*"), F.count(present), F.avg(present), F.percentile_approx(present, points, 2000)).alias(c))
+    return rows.agg(*aggregates).first().asDict()
+
+
+def _distance(a: list[float] | None, b: list[float] | None) -> float | None:
+    """Greatest difference between the shares of quantiles up to any number."""
+    if not a or not b:
+        return None
+    x, y = np.sort(a), np.sort(b)
+    at = np.concatenate([x, y])
+    return float(np.abs(np.searchsorted(x, at, side="right") / len(x) - np.searchsorted(y, at, side="right") / len(y)).max())
+
+
+def live_feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the numeric features of the message stream lie from those of the stored history.
+
+    The live side is the table that the messages alone make up (the latest usable
+    message per key).  ``drift`` is the greatest difference between the shares of
+    values up to any number, 0 for equal distributions and 1 for ranges that don't
+    meet.  It is read from mergeable quantile sketches and off by less than 0.005.
+    """
+    columns = [n for n, t in FEATURE_FIELDS if isinstance(t, (T.DoubleType, T.IntegerType))]
+    history = _side(read_table(spark, data_dir, FLIGHT_FEATURES), columns)
+    live = _side(msg.latest_by_key(msg.usable_records(msg.decode(read_table(spark, data_dir, ENRICHED_MESSAGES)))), columns)
+    out = []
+    for c in columns:
+        (rows_h, n_h, mean_h, h), (rows_l, n_l, mean_l, l) = history[c], live[c]
+        out.append((c, n_h, n_l, (rows_h - n_h) / rows_h if rows_h else None, (rows_l - n_l) / rows_l if rows_l else None, mean_h, mean_l, _distance(h, l)))
+    return spark.createDataFrame(out, "column_name string, n_history long, n_live long, missing_history double, missing_live double, "
+                                      "mean_history double, mean_live double, drift double")

@@ -62,17 +62,21 @@ def _train_linear(spark, data_dir, airline, cutoff) -> tuple[str, DataFrame]:
 def live_route_scoring(spark: SparkSession, data_dir: str, routes: Sequence[str] | None = None,
                        model_kind: str = "linear", status: str = "production", registry: DataFrame | None = None,
                        now: int | None = None, n_minutes: int = 10, airline: str | None = None,
-                       cutoff=DEFAULT_CUTOFF, prediction_time=None, train_airline: str = DEFAULT_AIRLINE) -> DataFrame:
+                       cutoff=DEFAULT_CUTOFF, prediction_time=None, train_airline: str = DEFAULT_AIRLINE,
+                       registry_dir: str | None = None) -> DataFrame:
     """Summed predicted fuel per requested route over the live key window.
 
     The model is the newest registered version of the given kind and
-    status, from ``registry`` or else the landed table of model versions.  If
+    status, from ``registry``, the folder ``registry_dir`` that training and
+    promotion write, or else the landed table of model versions.  If
     it can't be loaded, a linear model is trained on ``train_airline``'s
     history instead, and a warning is logged.  Live
     feature rows (of ``airline``, all airlines by default) go through the
     same route-minute feature chain as training; all requested routes are
     scored in one job and routes without live rows get 0.
     """
+    if registry is None and registry_dir:
+        registry = reg.read_registry(spark, registry_dir)
     path = resolve_model(spark, read_table(spark, data_dir, MODEL_VERSIONS) if registry is None else registry, model_kind, status)
     model, why = None, "none is registered"
     if path:

@@ -200,3 +200,30 @@ def leg_emissions(spark: SparkSession, data_dir: str, max_gap_minutes: float = 3
                  ((F.max("minute_s") - F.min("minute_s")) / 60).cast("long").alias("duration_min"),
                  total("fuel_flow").alias("fuel_kg"),
                  *[total(c, 0.001).alias(c.replace("_flow", "_kg")) for c in EMISSION_FLOWS]))
+
+
+def emission_grid(spark: SparkSession, data_dir: str, max_gap_minutes: float = 30) -> DataFrame:
+    """Distance, fuel, CO2 and NOx per UTC hour, one-degree cell and kilometre of altitude.
+
+    Every step between two kept fixes of a flight at most ``max_gap_minutes``
+    apart belongs to the hour and cell of its later fix.  Cells are rounded down
+    (-0.5 degrees lie in cell -1), null coordinates form cells of their own, and
+    null terms count as 0, so the total fuel equals that of all flight legs.
+    """
+    kept = track.kept_fixes(_features(spark, data_dir), carry=("fuel_flow", "co2_flow", "nox_flow", "altitude"))
+    steps = track.trapezoid_steps(track.fix_steps(track.assign_legs(kept, max_gap_minutes)), ["co2_flow", "nox_flow"])
+
+    def total(c, scale=1.0):
+        return F.sum(F.coalesce(F.col(c), F.lit(0.0))) * F.lit(scale)
+
+    def whole(value, name):
+        return F.when(~F.isnan(value), F.floor(value).cast("int")).alias(name)
+
+    cell = [F.timestamp_seconds(F.col("minute_s") - F.pmod("minute_s", F.lit(3600))).alias("hour"),
+            whole(F.col("latitude"), "lat_cell"), whole(F.col("longitude"), "lon_cell"), whole(F.col("altitude") / 1000, "altitude_km")]
+    # Flights first: a busy cell is spread over tasks by flight.
+    by_flight = steps.where(~F.col("leg_start")).groupBy(*cell, "flight_id").agg(
+        total("distance_km").alias("distance_km"), total("fuel_kg").alias("fuel_kg"),
+        total("co2_flow_step", 0.001).alias("co2_kg"), total("nox_flow_step", 0.001).alias("nox_kg"))
+    return by_flight.groupBy("hour", "lat_cell", "lon_cell", "altitude_km").agg(
+        F.count("flight_id").alias("n_flights"), *[F.sum(c).alias(c) for c in ("distance_km", "fuel_kg", "co2_kg", "nox_kg")])

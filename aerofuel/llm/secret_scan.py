@@ -45,9 +45,15 @@ def find(text: str) -> list[tuple[int, int, int, str]]:
         found += [(0, m.start(), m.end(), m[1]) for m in ASSIGN.finditer(text) if len(m[1]) >= 6]
     found += [(1, m.start(), m.end(), m[0]) for m in ACCESS.finditer(text)]
     found += [(2, m.start(), m.end(), m[0]) for m in HEX.finditer(text)]
-    covered = [(a, b) for _, a, b, _ in found]
-    found += [(OWNED, m.start(), m.end(), m[0]) for m in CANDIDATE.finditer(text)
-              if _looks_random(m[0]) and not any(a < m.end() and m.start() < b for a, b in covered)]
+    # Candidates come in order and apart, so the known spans are walked once beside them.
+    covered, at = sorted((a, b) for _, a, b, _ in found), 0
+    reach = 0  # where the known spans that start before the candidate's end have ended
+    for m in CANDIDATE.finditer(text):
+        while at < len(covered) and covered[at][0] < m.end():
+            reach = max(reach, covered[at][1])
+            at += 1
+        if reach <= m.start() and _looks_random(m[0]):
+            found.append((OWNED, m.start(), m.end(), m[0]))
     return sorted(found, key=lambda x: (x[1], x[0]))
 
 

@@ -10,7 +10,6 @@ filter's fill alone would give, and the largest count decides.
 from __future__ import annotations
 
 import functools
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -26,7 +25,6 @@ ORDERS = (1, 2, 3, 4)
 BLANK = 32
 # A text with a smaller share of known n-grams is in none of the languages: the fill of the filter alone gives about 0.01.
 LEAST_KNOWN = 0.05
-LETTER = re.compile(r"[^\W\d_]")
 # Odd 64-bit multipliers of the hash functions.
 MIX, FIRST, SECOND = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB))
 
@@ -162,7 +160,7 @@ def predict(docs: DataFrame, model: LanguageModel, text_column: str = "text",
             best, score = np.full(len(f), len(names) - 1), np.zeros(len(f))
             for start, part in runs(texts) if m.languages else ():
                 best[start:start + len(part)], score[start:start + len(part)] = _decide(part, m, bits ** 2)
-            none = np.array([not LETTER.search(t) for t in texts], dtype=bool)
+            none = np.array([not any(map(str.isalpha, t)) for t in texts], dtype=bool)
             f[language_column] = np.where(none, UNDETERMINED, names[best])
             f[score_column] = np.where(none, 0.0, score)
             yield f

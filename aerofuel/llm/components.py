@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -27,7 +29,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     return moved.unionByName(least.withColumnRenamed("m", "b")).where("a != b").distinct()
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
+def connected_components(edges: DataFrame, save: Callable[[DataFrame, str], DataFrame] = saved) -> DataFrame:
     """Components of an undirected graph given as long columns ``a`` and ``b``.
 
     Returns ``node`` and ``component`` (the smallest node reachable) for every
@@ -37,9 +39,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Alternates large-star and small-star steps (Kiveris et al., 2014), which
     need O(log^2 n) passes; each pass groups and joins edges only, and its
     result is written out, so nothing about the graph reaches the driver but
-    a count and a checksum.
+    a count and a checksum.  ``save`` writes and rereads a table.
     """
-    now = saved(edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+    now = save(edges.where("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                 .distinct(), "edges")
     before = None
     while True:
@@ -47,4 +49,4 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if mark == before or not mark[0]:
             return now.select(F.col("a").alias("node"), F.col("b").alias("component"))
         before = mark
-        now = saved(_small_star(_large_star(now)), "edges")
+        now = save(_small_star(_large_star(now)), "edges")

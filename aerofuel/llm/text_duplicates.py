@@ -19,15 +19,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from aerofuel.llm.common import runs, saved
+from aerofuel.llm.common import Scratch, runs, saved
 from aerofuel.llm.components import connected_components
 
 SHINGLE_WORDS = 5
 # A pair at 0.8 shares no band with a probability of (1 - 0.8 ** 5) ** 26 = 3e-5.
 BANDS, BAND_ROWS = 26, 5
 POSITIONS = BANDS * BAND_ROWS
-# Counters that tell rare shingles from frequent ones.
-SLOTS = 1 << 16
 WORD = re.compile(r"\w+")
 KEPT_WORDS = 300_000
 
@@ -142,7 +140,7 @@ def _elements(shingles: bytes) -> np.ndarray:
     return _mix(x | copy.astype(np.uint64) << np.uint64(32), 23)
 
 
-def _prefix_pairs(nodes: DataFrame, similarity: float) -> DataFrame:
+def _prefix_pairs(nodes: DataFrame, similarity: float, scratch: Scratch) -> DataFrame:
     """Pairs of ``nodes`` in different components that may be similar enough; none that is gets lost.
 
     ``nodes`` holds node, n, component and shingles.  Put the elements of all
@@ -150,26 +148,21 @@ def _prefix_pairs(nodes: DataFrame, similarity: float) -> DataFrame:
     then share one among the first few of each, so only those are joined on:
     texts that have nothing but frequent passages in common don't meet.
     """
-    def tally(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        n = np.zeros(SLOTS, np.int64)
+    def split(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for f in frames:
-            for s in f["shingles"]:
-                n += np.bincount((_elements(s) % np.uint64(SLOTS)).astype(np.int64), minlength=SLOTS)
-        yield pd.DataFrame({"slot": np.flatnonzero(n), "n": n[n > 0]})
-
-    frequency = np.zeros(SLOTS, np.int64)
-    for slot, n in nodes.select("shingles").mapInPandas(tally, "slot int, n long").groupBy("slot").agg(F.sum("n")).collect():
-        frequency[slot] = n  # at most one row for each slot
-
-    def first(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for f in frames:
-            for node, n, component, s in zip(f["node"], f["n"], f["component"], f["shingles"], strict=True):
-                x = _elements(s)
-                x = x[np.lexsort((x, frequency[(x % np.uint64(SLOTS)).astype(np.int64)]))]
-                x = x[:n - int(np.ceil(similarity * n - 1e-9)) + 1].view(np.int64)
-                yield pd.DataFrame({"element": x, "at": np.arange(len(x)), "node": node, "n": n, "component": component})
-
-    listed = saved(nodes.mapInPandas(first, "element long, at int, node long, n int, component long"), "text-prefixes")
+            at = 0
+            while at < len(f):  # about a million elements at a time
+                end = at + max(1, int(np.searchsorted(np.cumsum(f["n"].iloc[at:]), 1_000_000)))
+                some, at = f.iloc[at:end], end
+                yield pd.DataFrame({"element": np.concatenate([_elements(s) for s in some["shingles"]]).view(np.int64),
+                                    "node": np.repeat(some["node"].to_numpy(), some["n"])})
+
+    elements = scratch.saved(nodes.select("node", "n", "shingles").mapInPandas(split, "element long, node long"), "text-elements")
+    frequency = elements.groupBy("element").agg(F.count("*").alias("frequency"))
+    order = elements.join(frequency, "element").groupBy("node").agg(F.sort_array(F.collect_list(F.struct("frequency", "element"))).alias("e"))
+    first = F.slice("e.element", F.lit(1), F.col("n") - F.ceil(F.lit(similarity) * F.col("n") - 1e-9).cast("int") + 1)
+    listed = scratch.saved(order.join(nodes.select("node", "n", "component"), "node").select(
+        F.posexplode(first).alias("at", "element"), "node", "n", "component"), "text-prefixes")
     # Rows of an element's largest component needn't meet each other.
     largest = (listed.groupBy("element", "component").agg(F.count("*").alias("size")).groupBy("element")
                .agg(F.max_by("component", "size").alias("largest"), F.count("*").alias("components"))
@@ -211,21 +204,22 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, id_column: str = "
                 yield _describe([WORD.findall(t.lower()) for t in texts], known).assign(id=ids)
 
     kind = docs.schema[id_column].dataType.simpleString()
-    described = saved(rows.mapInPandas(
+    scratch = Scratch(docs.sparkSession)
+    described = scratch.saved(rows.mapInPandas(
         describe, f"id {kind}, key binary, n int, bands array<long>, shingles binary")
         .withColumn("row", F.monotonically_increasing_id()), "text-signatures")
     # One node for each distinct word sequence: the number of its first row.
-    copies = saved(described.where("n > 0").groupBy("key").agg(
+    copies = scratch.saved(described.where("n > 0").groupBy("key").agg(
         F.min("row").alias("node"), F.first("n").alias("n"), F.first("bands").alias("bands")), "text-classes")
     members = copies.select("node", "n", F.explode("bands").alias("bucket"))
     shared = members.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1").select("bucket")
-    members = saved(members.join(shared, "bucket"), "text-buckets")
-    shingles = saved(described.select(F.col("row").alias("node"), "shingles").join(
+    members = scratch.saved(members.join(shared, "bucket"), "text-buckets")
+    shingles = scratch.saved(described.select(F.col("row").alias("node"), "shingles").join(
         members.select("node").distinct(), "node"), "text-shingles")
 
     def compared(pairs: DataFrame) -> DataFrame:
         """Pairs (a, b) that are similar enough; one that differs too much in length can't be."""
-        return saved(
+        return scratch.saved(
             pairs.where(F.least("an", "bn") >= similarity * F.greatest("an", "bn")).select("a", "b").distinct()
             .join(shingles.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a")
             .join(shingles.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b")
@@ -242,22 +236,23 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, id_column: str = "
                 F.least("node", "leader.node").alias("a"), F.greatest("node", "leader.node").alias("b"),
                 F.col("n").alias("an"), F.col("leader.n").alias("bn"))
         else:
-            pairs = _prefix_pairs(live.select("node", "n", "component").distinct().join(shingles, "node"), similarity)
+            pairs = _prefix_pairs(live.select("node", "n", "component").distinct().join(shingles, "node"), similarity, scratch)
         found = compared(pairs)
         links = found if links is None else links.unionByName(found)
-        groups = saved(connected_components(links), "text-groups")
+        groups = scratch.saved(connected_components(links, scratch.saved), "text-groups")
         if turn == leader_rounds:
             break
         live = members.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
         several = live.groupBy("bucket").agg(F.min("component").alias("x"), F.max("component").alias("y")).where(
             "x != y").select("bucket")
-        live = saved(live.join(several, "bucket"), "text-buckets")
+        live = scratch.saved(live.join(several, "bucket"), "text-buckets")
         if live.isEmpty():
             break
 
     component = copies.join(groups, "node", "left").select("key", F.coalesce("component", "node").alias("component"))
-    grouped = described.select("id", "row", "key").join(component, "key", "left").withColumn(
-        "component", F.coalesce("component", "row"))
+    grouped = saved(described.select("id", "row", "key").join(component, "key", "left").select(
+        "id", "row", F.coalesce("component", "row").alias("component")), "text-components")
+    scratch.clear()
     least = grouped.groupBy("component").agg(F.min("id").alias("component_id"), F.min(F.struct("id", "row")).alias("first"))
     return grouped.join(least, "component").select(
         F.col("id").alias(id_column), "component_id", (F.col("row") == F.col("first.row")).alias("kept"))

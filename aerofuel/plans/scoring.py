@@ -15,7 +15,6 @@ from aerofuel.operators import messages as msg
 from aerofuel.plans.feature_store import LIVE_LAG_SECONDS
 from aerofuel.plans.routes import DEFAULT_CUTOFF, route_feature_frame
 from aerofuel.plans.tracks import DEFAULT_AIRLINE
-from aerofuel.schemas import FEATURE_COLUMNS, KEY_COLUMNS
 from aerofuel.session import fresh_dir
 from aerofuel.sources.tables import ENRICHED_MESSAGES, FLIGHT_FEATURES, MODEL_VERSIONS, read_table
 
@@ -25,18 +24,15 @@ LOG = logging.getLogger(__name__)
 def live_features(spark: SparkSession, data_dir: str, now: int | None = None, n_minutes: int = 10) -> DataFrame:
     """Feature rows of the keys that streamed in during [now - 1800 - 60 n, now - 1800).
 
-    The rows come from the feature table as the sink keeps it: the landed
-    table merged with the usable messages (latest message per key wins).
+    They are the rows that the feature table holds for these keys: the time is
+    part of the key, so the latest message of each key inside the window wins over
+    the stored row, and neither the table nor other messages need to be merged.
     ``now`` defaults to the latest event time among usable messages.
     """
     recs = msg.usable_records(msg.decode(read_table(spark, data_dir, ENRICHED_MESSAGES)))
     n = recs.agg(F.max("current_flight_time")).scalar() if now is None else F.lit(int(now)).cast("long")
     t = F.col("current_flight_time")
-    keys = (recs
-            .where((t >= n - LIVE_LAG_SECONDS - 60 * n_minutes) & (t < n - LIVE_LAG_SECONDS))
-            .select(*KEY_COLUMNS).distinct())
-    store = msg.upsert(read_table(spark, data_dir, FLIGHT_FEATURES), msg.latest_by_key(recs))
-    return store.join(keys, KEY_COLUMNS, "left_semi").select(*FEATURE_COLUMNS)
+    return msg.latest_by_key(recs.where((t >= n - LIVE_LAG_SECONDS - 60 * n_minutes) & (t < n - LIVE_LAG_SECONDS)))
 
 
 def resolve_model(spark: SparkSession, registry: DataFrame, kind: str, status: str) -> str | None:

@@ -42,6 +42,11 @@ def folder_names(spark: SparkSession, path: str) -> list[str]:
     return [f.getPath().getName() for f in files.listStatus(place)] if files.exists(place) else []
 
 
+def read_log(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """What a stream has written to a folder so far; no rows if it has not written yet."""
+    return spark.read.schema(schema).parquet(path) if folder_names(spark, path) else spark.createDataFrame([], schema)
+
+
 def read_snapshot_json(spark: SparkSession, path: str) -> DataFrame:
     """Raw position snapshot files: JSON arrays of nested records.
 

@@ -17,6 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from aerofuel.functions.timecols import utc_day
 from aerofuel.operators import ingest
 from aerofuel.schemas import FLAT_COLUMNS, FLAT_FIELDS, RAW_POSITION
+from aerofuel.sources.tables import read_log
 from aerofuel.streaming.common import batch_path, batches_before, with_trigger
 
 UNREADABLE = "_unreadable"
@@ -70,7 +71,7 @@ def start(snapshots: DataFrame, out_dir: str, checkpoint_dir: str, trigger: str
 
 def read_archive(spark: SparkSession, out_dir: str, from_date: str | None = None, to_date: str | None = None) -> DataFrame:
     """The archived fixes, of event dates from ``from_date`` to before ``to_date`` if given."""
-    fixes = spark.read.schema(FIXES).parquet(f"{out_dir}/fixes")
+    fixes = read_log(spark, f"{out_dir}/fixes", FIXES)
     if from_date:
         fixes = fixes.where(F.col("event_date") >= F.lit(from_date).cast("date"))
     if to_date:

@@ -18,13 +18,14 @@ from pyspark.sql.streaming import StreamingQuery
 from aerofuel.functions.timecols import utc_day
 from aerofuel.operators import messages as msg
 from aerofuel.schemas import FEATURE_COLUMNS, FEATURE_SCHEMA, KEY_COLUMNS
+from aerofuel.sources.tables import folder_names, read_log
 from aerofuel.streaming.common import batch_path, batches_before, with_trigger
 
-LIVE_ROWS_PER_FLUSH = 1000
-HISTORICAL_ROWS_PER_FLUSH = 100000
+VIEW_SCHEMA = "view string, table string, version int"
 # Declared, because a log in which no message was usable has no file to infer it from.
 LOG_SCHEMA = T.StructType([T.StructField("msg_offset", T.LongType()), *FEATURE_SCHEMA.fields,
                            T.StructField("batch_id", T.IntegerType()), T.StructField("event_date", T.DateType())])
+ONLINE_SCHEMA = T.StructType([f for f in LOG_SCHEMA if f.name != "event_date"])
 
 
 def write_batch(batch: DataFrame, batch_id: int, table_dir: str, quarantine_dir: str, online: bool = False) -> None:
@@ -56,7 +57,7 @@ def latest_flight_rows(records: DataFrame) -> DataFrame:
 
 def read_online(spark: SparkSession, table_dir: str) -> DataFrame:
     """The online copy: the latest record of every flight id seen by the sink."""
-    log = spark.read.parquet(f"{table_dir}/online").select("msg_offset", *FEATURE_COLUMNS)
+    log = read_log(spark, f"{table_dir}/online", ONLINE_SCHEMA).select("msg_offset", *FEATURE_COLUMNS)
     return latest_flight_rows(log).select(*FEATURE_COLUMNS)
 
 
@@ -91,7 +92,7 @@ def _compacted_upto(spark: SparkSession, table_dir: str) -> int | None:
 def _rows_with_offset(spark: SparkSession, table_dir: str) -> DataFrame:
     cols = ["msg_offset", *FEATURE_COLUMNS]
     upto = _compacted_upto(spark, table_dir)
-    log = spark.read.schema(LOG_SCHEMA).parquet(f"{table_dir}/log")
+    log = read_log(spark, f"{table_dir}/log", LOG_SCHEMA)
     if upto is None:
         return log.select(*cols)
     base = spark.read.parquet(f"{table_dir}/base/upto={upto}").select(*cols)
@@ -128,26 +129,24 @@ def compact(spark: SparkSession, table_dir: str, upto_batch: int) -> int:
     return upto_batch
 
 
-def ensure_view(spark: SparkSession, table_dir: str, view_name: str, version: int = 1,
-                registry_dir: str | None = None) -> DataFrame:
-    """Create the named view over the table, or check an existing one.
+def register_view(spark: SparkSession, table_dir: str, view_name: str, version: int = 1, catalogue_dir: str | None = None) -> None:
+    """Enter the view in the catalogue of views, or check the entry that is there.
 
-    The view's definition (table folder and version) is kept as a small
-    metadata table; an existing definition that points at another table or
-    version raises ``ValueError``.
+    The catalogue lies outside the tables, by default in ``_views`` beside them.  An
+    entry for another table or version raises ``ValueError``.
     """
-    meta_path = f"{registry_dir or table_dir + '/_views'}/{view_name}"
-    try:
-        existing = spark.read.json(meta_path).first()
-    except Exception:
-        existing = None
-    if existing is not None:
-        if existing["table"] != table_dir or int(existing["version"]) != int(version):
-            raise ValueError(f"view {view_name!r} points at {existing['table']} v{existing['version']}, "
-                             f"not {table_dir} v{version}")
-    else:
-        spark.createDataFrame([(view_name, table_dir, int(version))], "view string, table string, version int") \
-            .coalesce(1).write.mode("overwrite").json(meta_path)
+    path = f"{catalogue_dir or table_dir.rstrip('/').rpartition('/')[0] + '/_views'}/{view_name}"
+    if not folder_names(spark, path):
+        spark.createDataFrame([(view_name, table_dir, int(version))], VIEW_SCHEMA).coalesce(1).write.mode("errorifexists").json(path)
+    entry = spark.read.schema(VIEW_SCHEMA).json(path).first()
+    if entry["table"] != table_dir or entry["version"] != int(version):
+        raise ValueError(f"view {view_name!r} points at {entry['table']} v{entry['version']}, not {table_dir} v{version}")
+
+
+def ensure_view(spark: SparkSession, table_dir: str, view_name: str, version: int = 1,
+                catalogue_dir: str | None = None) -> DataFrame:
+    """Create the named view over the table, or check an existing one (see ``register_view``)."""
+    register_view(spark, table_dir, view_name, version, catalogue_dir)
     df = read_table(spark, table_dir)
     df.createOrReplaceTempView(view_name)
     return df

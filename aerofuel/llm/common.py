@@ -47,8 +47,8 @@ def id_remainder(id_column: str, modulus: int) -> Column:
     return F.crc32(F.coalesce(F.col(id_column).cast("string"), F.lit("")).cast("binary")) % modulus
 
 
-def runs(texts: list[str], most_chars: int = 1_000_000) -> Iterator[tuple[int, list[str]]]:
-    """Consecutive texts of about ``most_chars`` characters together, with the position of the first.
+def runs(texts: list, most_chars: int = 1_000_000) -> Iterator[tuple[int, list]]:
+    """Consecutive texts (or bytes) of about ``most_chars`` characters together, with the position of the first.
 
     Arrow batches are bounded by rows only; work on their texts goes by these.
     """

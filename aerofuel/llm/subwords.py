@@ -140,8 +140,8 @@ def encode(docs: DataFrame, tokenizer_path: str, text_column: str = "text", ids_
 
     def whole(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for f in frames:
-            ids = shared(Encoder, tokenizer_path).encode(t or "" for t in f.pop(text_column))
-            yield f.assign(**{ids_column: ids})
+            for start, texts in runs([t or "" for t in f.pop(text_column)]):
+                yield f.iloc[start:start + len(texts)].assign(**{ids_column: shared(Encoder, tokenizer_path).encode(texts)})
 
     @F.pandas_udf(T.BinaryType())
     def piece_ids(texts: pd.Series) -> pd.Series:
@@ -175,7 +175,7 @@ def decode(encoded: DataFrame, tokenizer_path: str, ids_column: str = "ids", tex
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for f in frames:
             decoder = shared(Decoder, tokenizer_path)
-            texts = [decoder.decode(x or b"") for x in f.pop(ids_column)]
-            yield f.assign(**{text_column: texts})
+            for start, ids in runs([x or b"" for x in f.pop(ids_column)]):
+                yield f.iloc[start:start + len(ids)].assign(**{text_column: list(map(decoder.decode, ids))})
 
     return kept.mapInPandas(run, _with_field(others, text_column, T.StringType()))

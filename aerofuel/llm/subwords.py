@@ -1,7 +1,8 @@
 """Byte-pair encoding and decoding of whole texts with public tokenizer files.
 
-No token spans the start of white space that follows other text, so a text is
-encoded word by word and a task encodes each different word once.  A text
+No token spans the start of white space that follows other text, or the end of
+a run of letters, so a text is encoded word by word and a task encodes each
+different word once.  A text
 longer than a piece, with or without white space, is encoded as a tree of
 halves: tasks encode the halves in parallel, and at each join a growing window
 around it is encoded again until the tokens at both ends of the window agree
@@ -22,23 +23,19 @@ from pyspark.sql import types as T
 from tokenizers import Tokenizer
 
 from aerofuel.llm.common import runs
+from aerofuel.llm.pair_merges import LETTERS, PairMerges, byte_of_character
 
 # Unicode white space, as the tokenizers' patterns know it.
 SPACE = r"\t-\r\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-WORD = re.compile(rf"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
+# Letters end where something else of ASCII follows, and a line feed before a letter stands alone.
+WORD = re.compile(rf" ?[{LETTERS}]++(?![^\x00-\x7f])|\n(?=[{LETTERS}])|[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
+PLAIN = re.compile(rf" ?[{LETTERS}]+")
 # Words that a worker remembers, and the characters of the longest of them.
 KEPT_WORDS, KEPT_CHARS = 200_000, 64
 # Tokens that must be the same at either end of a window around a join.
 AGREE = 4
 
 
-def _byte_of_character() -> dict[str, int]:
-    """Characters that stand for bytes in the vocabulary of a byte-level tokenizer."""
-    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = [b for b in range(256) if b not in printable]
-    return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
-
-
 class Encoder:
     """A tokenizer file with a memory of the words that it has encoded."""
 
@@ -47,6 +44,7 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self.merges = PairMerges(self.tokenizer)
         self.known: dict[str, bytes] = {}
 
     def _ids(self, texts: list[str]) -> list[bytes]:
@@ -61,10 +59,13 @@ class Encoder:
             words = [WORD.findall(t) for t in some]
             if len(known) > KEPT_WORDS:
                 known.clear()
-            new = list({w for text in words for w in text if w not in known})
-            known.update(zip(new, self._ids(new), strict=True))
+            new = set().union(*words).difference(known)
+            plain = [w for w in new if len(w) <= KEPT_CHARS and PLAIN.fullmatch(w)]
+            known.update(zip(plain, self.merges.encode(plain), strict=True))
+            others = list(new.difference(plain))
+            known.update(zip(others, self._ids(others), strict=True))
             out += [b"".join(map(known.__getitem__, text)) for text in words]
-            for w in new:
+            for w in others:
                 if len(w) > KEPT_CHARS:
                     del known[w]
         return out
@@ -74,7 +75,7 @@ class Decoder:
     """Texts of id sequences, for tokenizers whose tokens are bytes."""
 
     def __init__(self, path: str):
-        byte = _byte_of_character()
+        byte = byte_of_character()
         vocabulary = Tokenizer.from_file(path).get_vocab(with_added_tokens=True)
         self.tokens = [b""] * (max(vocabulary.values()) + 1)
         for token, i in vocabulary.items():

@@ -10,14 +10,16 @@ from pyspark.sql import functions as F
 from aerofuel.session import fresh_dir
 
 
-def saved(df: DataFrame, label: str) -> DataFrame:
+def saved(df: DataFrame, label: str, rows_per_file: int = 0) -> DataFrame:
     """Write ``df`` to the shared work folder and read it back.
 
     Cuts the lineage: later steps, and tasks that rerun after a lost executor,
-    read the files instead of computing the rows again.
+    read the files instead of computing the rows again.  Parquet holds many rows
+    of a file in memory at once; rows of megabytes need a small ``rows_per_file``
+    (0: no limit).
     """
     path = fresh_dir(df.sparkSession, label)
-    df.write.option("compression", "zstd").parquet(path)
+    df.write.option("compression", "zstd").option("maxRecordsPerFile", rows_per_file).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

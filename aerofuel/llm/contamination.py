@@ -24,6 +24,7 @@ from aerofuel.llm.fm_index import FMIndex
 WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
 GAP = re.compile(rb"[^0-9a-z\x80-\xff]")
 SHARD_WORDS = 1 << 20
+SHARDS_PER_FILE = 2
 PIECE_BYTES = 4_000_000
 BLOCK_CHARS = 20_000_000
 SPANS = T.ArrayType(T.StructType([T.StructField("start", T.LongType()), T.StructField("end", T.LongType())]))
@@ -80,7 +81,7 @@ def build(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text",
 
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     return saved(rows.mapInPandas(index, f"rows array<long>, ids array<{kind}>, starts array<long>, lengths array<long>, "
-                                         "vocabulary binary, fm binary"), "text-indexes")
+                                         "vocabulary binary, fm binary"), "text-indexes", rows_per_file=SHARDS_PER_FILE)
 
 
 def _blocks(items: DataFrame) -> Iterator[list[tuple]]:

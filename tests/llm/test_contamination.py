@@ -5,6 +5,7 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from aerofuel.llm import contamination
 from aerofuel.llm.fm_index import FMIndex
@@ -107,3 +108,11 @@ def test_no_rows(spark):
 def test_spans_are_cut_out():
     assert contamination.without_spans("Un été, deux; trois! quatre", [(1, 3)]) == "Un ; trois! quatre"
     assert contamination.without_spans("a b c", [(0, 1), (2, 3)]) == " b "
+
+
+def test_a_file_of_the_index_holds_few_shards(spark, monkeypatch):
+    monkeypatch.setattr(contamination, "SHARD_WORDS", 10)
+    docs = spark.createDataFrame([(i, "some made up words " * 3) for i in range(40)], "doc_id long, text string").coalesce(1)
+    index = contamination.build(docs)
+    per_file = [r["count"] for r in index.groupBy(F.input_file_name()).count().collect()]
+    assert sum(per_file) == 40 and max(per_file) <= contamination.SHARDS_PER_FILE

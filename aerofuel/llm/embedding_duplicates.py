@@ -2,13 +2,14 @@
 
 Unit vectors are rotated and split into blocks of dimensions.  If the squared
 distance of two vectors is within a budget, then in some block it is within the
-block's share of that budget.  So each block is range-joined on its own, and
-the union of what the blocks find is checked exactly.
+block's share of that budget.  So each block is searched on its own, and the
+union of what the blocks find is checked exactly.
 """
 
 from __future__ import annotations
 
 import functools
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -20,7 +21,9 @@ from aerofuel.llm.common import saved
 from aerofuel.llm.components import connected_components
 
 BLOCK_DIMENSIONS = 16
-PAIRS_AT_ONCE = 100_000
+ROWS_AT_ONCE = 512
+# Rounding in single precision, far above what distances of unit vectors have.
+ROUNDING = 1e-5
 
 
 @functools.cache
@@ -35,35 +38,32 @@ def _blocks(dims: int) -> list[slice]:
     return [slice(a, b) for a, b in zip(edges[:-1], edges[1:], strict=True)]
 
 
-def _within(x: np.ndarray, y: np.ndarray, budget: float) -> np.ndarray:
-    """Pairs of rows whose squared distance is within the budget, up to rounding."""
-    d = (x * x).sum(1)[:, None] + (y * y).sum(1) - 2 * (x @ y.T)
-    return np.argwhere(d <= budget + 1e-9)
-
-
-def _linked(x: np.ndarray, y: np.ndarray, block: int, cosine: float) -> np.ndarray:
-    """Pairs of rows with at least the cosine whose first block within its budget is ``block``."""
-    dims = x.shape[1]
-    parts, budget = _blocks(dims), 2 - 2 * cosine
-    share = lambda s: budget * (s.stop - s.start) / dims + 1e-12
-    found = [np.zeros((0, 2), np.int64)]
-    for at in range(0, len(x), 1024):
-        pairs = _within(x[at:at + 1024, parts[block]], y[:, parts[block]], share(parts[block])) + (at, 0)
-        for i in range(0, len(pairs), PAIRS_AT_ONCE):
-            some = pairs[i:i + PAIRS_AT_ONCE]
-            a, b = x[some[:, 0]], y[some[:, 1]]
-            near = (a * b).sum(1) >= cosine
-            square = (a - b) ** 2
-            near &= square[:, parts[block]].sum(1) <= share(parts[block])
-            for earlier in parts[:block]:
-                near &= square[:, earlier].sum(1) > share(earlier)
-            found.append(some[near])
-    return np.concatenate(found)
-
-
-def _roots(n: int, pairs: np.ndarray) -> np.ndarray:
-    """Smallest position that each of ``n`` positions is connected to."""
-    root = np.arange(n)
+def _linked(x: np.ndarray, y: np.ndarray, cosine: float, same: bool) -> Iterator[np.ndarray]:
+    """Pairs of rows of ``x`` and ``y`` with at least the cosine, some rows of ``x`` at a time; each pair once if both are the same."""
+    dims, searched = x.shape[1], []
+    for part in _blocks(dims):
+        a, b = x[:, part], y[:, part]
+        one = [np.ones((len(v), 1)) for v in (a, b)]
+        # Their product is the squared distance.
+        left = np.hstack([a, (a * a).sum(1, keepdims=True), one[0]]).astype(np.float32)
+        right = np.hstack([-2 * b, one[1], (b * b).sum(1, keepdims=True)]).astype(np.float32).T
+        searched.append((left, right, np.float32((2 - 2 * cosine) * (part.stop - part.start) / dims + ROUNDING)))
+    for at in range(0, len(x), ROWS_AT_ONCE):
+        found = np.zeros((min(ROWS_AT_ONCE, len(x) - at), len(y)), bool)
+        for left, right, share in searched:
+            found |= left[at:at + ROWS_AT_ONCE] @ right <= share
+        if same:
+            found &= np.arange(at, at + len(found))[:, None] < np.arange(len(y))
+        rows, columns = np.flatnonzero(found.any(1)), np.flatnonzero(found.any(0))
+        near = found[np.ix_(rows, columns)] & (x[at + rows] @ y[columns].T >= cosine)
+        i, j = np.nonzero(near)
+        if len(i):
+            yield np.stack([at + rows[i], columns[j]], axis=1)
+
+
+def _roots(root: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """Smallest position that each position is connected to by the pairs or by its ``root`` so far."""
+    pairs = np.concatenate([pairs, np.stack([np.arange(len(root)), root], axis=1)])
     while True:
         least = np.minimum(root[pairs[:, 0]], root[pairs[:, 1]])
         new = root.copy()
@@ -92,64 +92,54 @@ def near_duplicates(vectors: DataFrame, cosine: float = 0.9, id_column: str = "v
     zero or hold null or non-finite components link with nothing, nor do vectors
     of different lengths.  Rows with equal vectors are compared as one.
 
-    Blocks are joined on bins of their first coordinate, as wide as the block's
-    radius, so partners lie in the same or the next bin.  A large bin is cut into
-    chunks of about ``chunk_rows`` rows, and a task compares two chunks; of its
-    links it returns counts and a spanning forest, not the pairs.
+    Vectors are packed into chunks of up to ``chunk_rows`` rows.  Tasks read pairs
+    of chunks from the shared work folder, so that no vector is written more often
+    when there are more chunks; of the links of a pair they return counts and a
+    spanning forest, not the links.
     """
     rows = vectors.select(F.col(id_column).alias("id"), F.col(vector_column).cast("array<double>").alias("v"))
     classes = _classes(rows)
 
-    def bins(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def pack(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def chunk(dims: int, size: int) -> pd.DataFrame:
+            own = pd.concat(held[dims])
+            now, held[dims] = own[:size], [own[size:]]
+            x = np.stack(now["v"])
+            x = x / np.abs(x).max(1)[:, None]  # so that squares neither vanish nor overflow
+            x = (x / np.sqrt((x * x).sum(1))[:, None]) @ _rotation(dims)
+            return pd.DataFrame({"dims": dims, "chunk": now["node"].iloc[:1], "nodes": [now["node"].to_numpy()],
+                                 "counts": [now["n"].to_numpy()], "x": [x.tobytes()]})
+
+        held: dict[int, list[pd.DataFrame]] = defaultdict(list)
         for f in frames:
             for dims, own in f.groupby(f["v"].str.len()):
-                x = np.stack(own["v"])
-                x = x / np.abs(x).max(1)[:, None]  # so that squares neither vanish nor overflow
-                x = (x / np.sqrt((x * x).sum(1))[:, None]) @ _rotation(dims)
-                vectors = [r.tobytes() for r in x]
-                for b, part in enumerate(_blocks(dims)):
-                    radius = np.sqrt((2 - 2 * cosine) * (part.stop - part.start) / dims) + 1e-6
-                    yield pd.DataFrame({"node": own["node"], "n": own["n"], "dims": dims, "block": b,
-                                        "bin": np.floor(x[:, part.start] / radius).astype(int), "x": vectors})
-
-    binned = saved(classes.select("node", "n", "v").mapInPandas(
-        bins, "node long, n long, dims int, block int, bin int, x binary"), "vector-bins")
-    # Coordinates of unit vectors give at most a few bins for each block.
-    chunks = {tuple(r[:3]): -(-r[3] // chunk_rows) for r in binned.groupBy("dims", "block", "bin").count().collect()}
-
-    def deal(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Each row once for every pair of chunks that its own chunk is in."""
+                held[dims].append(own)
+                while sum(map(len, held[dims])) >= chunk_rows:
+                    yield chunk(dims, chunk_rows)
+        for dims, rest in held.items():
+            if sum(map(len, rest)):
+                yield chunk(dims, chunk_rows)
+
+    def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for f in frames:
-            for (dims, block, bin_), own in f.groupby(["dims", "block", "bin"]):
-                count = chunks[dims, block, bin_]
-                chunk = own["node"] % count
-                for j in range(count):
-                    yield own.assign(low=np.minimum(chunk, j), high=np.maximum(chunk, j), next=False, second=chunk > j)
-                for j in range(chunks.get((dims, block, bin_ + 1), 0)):
-                    yield own.assign(low=chunk, high=j, next=True, second=False)
-                for j in range(chunks.get((dims, block, bin_ - 1), 0)):
-                    yield own.assign(bin=bin_ - 1, low=j, high=chunk, next=True, second=True)
-
-    def compare(key: tuple, f: pd.DataFrame) -> pd.DataFrame:
-        f = f.sort_values("second", kind="stable")
-        x = np.frombuffer(b"".join(f["x"]), np.float64).reshape(len(f), -1)
-        cut = int((~f["second"]).sum())
-        _, block, _, low, high, across = key
-        if across or low != high:
-            pairs = _linked(x[:cut], x[cut:], block, cosine) + (0, cut)
-        else:
-            pairs = _linked(x, x, block, cosine)
-            pairs = pairs[pairs[:, 0] < pairs[:, 1]]
-        n, node = f["n"].to_numpy(), f["node"].to_numpy()
-        links = (np.bincount(pairs[:, 0], n[pairs[:, 1]], len(f)) + np.bincount(pairs[:, 1], n[pairs[:, 0]], len(f))).astype(int)
-        some = links > 0
-        return pd.DataFrame({"node": node[some], "links": links[some], "root": node[_roots(len(f), pairs)][some]})
-
-    linked = saved(
-        binned.mapInPandas(deal, binned.schema.simpleString()[7:-1].replace(":", " ").replace(",", ", ")
-                           + ", low long, high long, next boolean, second boolean")
-        .groupBy("dims", "block", "bin", "low", "high", "next").applyInPandas(compare, "node long, links long, root long"),
-        "vector-links")
+            for r in f.itertuples(index=False):
+                same = r.chunk == r.chunk2
+                x, y = (np.frombuffer(v).reshape(-1, r.dims) for v in (r.x, r.x2))
+                node, n = (r.nodes, r.counts) if same else (np.append(r.nodes, r.nodes2), np.append(r.counts, r.counts2))
+                links, root = np.zeros(len(node)), np.arange(len(node))
+                for pairs in _linked(x, y, cosine, same):
+                    a, b = pairs[:, 0], pairs[:, 1] + (0 if same else len(x))
+                    links += np.bincount(a, n[b], len(node)) + np.bincount(b, n[a], len(node))
+                    root = _roots(root, np.stack([a, b], axis=1))
+                some = links > 0
+                yield pd.DataFrame({"node": node[some], "links": links[some].astype(int), "root": node[root][some]})
+
+    chunks = saved(classes.select("node", "n", "v").mapInPandas(
+        pack, "dims int, chunk long, nodes array<long>, counts array<long>, x binary"), "vector-chunks", rows_per_file=8)
+    others = chunks.select(*[F.col(c).alias(f"{c}2") for c in chunks.columns])
+    # The hint keeps the vectors from being shuffled or broadcast.
+    pairs = chunks.join(others.hint("shuffle_replicate_nl"), F.expr("dims = dims2 and chunk <= chunk2"))
+    linked = saved(pairs.mapInPandas(compare, "node long, links long, root long"), "vector-links")
     groups = connected_components(linked.select(F.col("node").alias("a"), F.col("root").alias("b")))
     found = (classes.join(linked.groupBy("node").agg(F.sum("links").alias("links")), "node", "left")
              .join(groups, "node", "left").withColumn("component", F.coalesce("component", "node")))

@@ -19,8 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from aerofuel.llm.common import Scratch, runs, saved
+from aerofuel.llm.common import runs, saved
 from aerofuel.llm.components import connected_components
+from aerofuel.session import Scratch
 
 SHINGLE_WORDS = 5
 # A pair at 0.8 shares no band with a probability of (1 - 0.8 ** 5) ** 26 = 3e-5.

@@ -57,7 +57,7 @@ def hilbert_keys(points: np.ndarray, bits: int) -> np.ndarray:
 def _curve_keys(all_ids: list[bytes]) -> np.ndarray:
     """Hilbert keys of the hashed token vectors of documents."""
     signs = np.random.default_rng(7).standard_normal((HASHED_IDS, DIMENSIONS)).astype(np.float32)
-    means = np.array([signs[np.frombuffer(x, "<u4") % HASHED_IDS].mean(0) if x else np.zeros(DIMENSIONS) for x in all_ids])
+    means = np.array([signs.take(np.frombuffer(x, "<u4") % HASHED_IDS, axis=0).mean(0) if x else np.zeros(DIMENSIONS) for x in all_ids])
     # Token vectors of natural text gather around a common mean, so the ranks of a
     # squashed and stretched coordinate use the curve better than the plain value.
     cells = (1 / (1 + np.exp(-12 * means.reshape(-1, DIMENSIONS)))) * (1 << BITS)

@@ -49,10 +49,10 @@ class PairMerges:
         at = np.minimum(np.searchsorted(self.keys, wanted), len(self.keys) - 1)
         return np.where(self.keys[at] == wanted, self.ranks[at], NO_MERGE)
 
-    def encode(self, words: list[str]) -> list[bytes]:
-        """Ids of each word as little-endian unsigned 32-bit integers."""
+    def encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of all words in one array, and where in it those of each word start and how many they are."""
         if not words:
-            return []
+            return np.empty(0, "<u4"), np.empty(0, np.int64), np.empty(0, np.int64)
         text = "\n".join(words) + "\n"
         if self.drops_space:
             text = text.replace(" ", "")
@@ -96,11 +96,7 @@ class PairMerges:
             followed, led = at[at < ends - 1], at[at > ends - sizes]
             ranks[followed] = self._rank(ids[followed], ids[followed + 1])
             ranks[led - 1] = self._rank(ids[led - 1], ids[led])
-        flat = np.concatenate(done_ids).astype("<u4").tobytes()
-        ends = 4 * np.cumsum(np.concatenate(done_sizes))
-        out = [b""] * len(words)
-        start = 0
-        for i, end in zip(np.concatenate(done_words).tolist(), ends.tolist(), strict=True):
-            out[i] = flat[start:end]
-            start = end
-        return out
+        order, done = np.concatenate(done_words), np.concatenate(done_sizes)
+        starts, sizes = np.empty(len(words), np.int64), np.empty(len(words), np.int64)
+        starts[order], sizes[order] = np.cumsum(done) - done, done
+        return np.concatenate(done_ids).astype("<u4"), starts, sizes

@@ -13,7 +13,9 @@ from __future__ import annotations
 
 import os
 import re
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from itertools import chain, compress, count, islice, pairwise
 
 import numpy as np
 import pandas as pd
@@ -29,9 +31,13 @@ from aerofuel.llm.pair_merges import LETTERS, PairMerges, byte_of_character
 SPACE = r"\t-\r\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 # Letters end where something else of ASCII follows, and a line feed before a letter stands alone.
 WORD = re.compile(rf" ?[{LETTERS}]++(?![^\x00-\x7f])|\n(?=[{LETTERS}])|[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
+# The same for tokenizers that drop white space.
+WORD_ALONE = re.compile(rf"[{LETTERS}]++(?![^\x00-\x7f])|[^{SPACE}]+")
 PLAIN = re.compile(rf" ?[{LETTERS}]+")
-# Words that a worker remembers, and the characters of the longest of them.
-KEPT_WORDS, KEPT_CHARS = 200_000, 64
+# The longest plain word that is merged in arrays together with others.
+PLAIN_CHARS = 64
+# A worker forgets its words when it knows more than so many, or more than so many characters of them.
+KEPT_WORDS, KEPT_CHARS = 500_000, 10_000_000
 # Tokens that must be the same at either end of a window around a join.
 AGREE = 4
 
@@ -45,29 +51,51 @@ class Encoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.merges = PairMerges(self.tokenizer)
-        self.known: dict[str, bytes] = {}
+        self.word = WORD_ALONE if self.merges.drops_space else WORD
+        self._forget()
 
-    def _ids(self, texts: list[str]) -> list[bytes]:
+    def _forget(self) -> None:
+        """Start with an empty memory."""
+        # Words are numbered as they come; their ids lie in one array, from ``starts`` on.
+        self.numbers: dict[str, int] = defaultdict(count().__next__)
+        self.ids, self.starts, self.sizes = np.empty(0, "<u4"), np.empty(0, np.int64), np.empty(0, np.int64)
+        self.chars = 0
+
+    def _ids(self, texts: list[str]) -> list[np.ndarray]:
         # The library's own results are many times larger than the ids, so few are held at once.
-        return [np.array(e.ids, "<u4").tobytes() for i in range(0, len(texts), 2_000)
+        return [np.array(e.ids, "<u4") for i in range(0, len(texts), 2_000)
                 for e in self.tokenizer.encode_batch_fast(texts[i:i + 2_000], add_special_tokens=False)]
 
+    def _learn(self, words: list[str]) -> None:
+        """Remember the ids of the words numbered last."""
+        is_plain = np.fromiter((len(w) <= PLAIN_CHARS and PLAIN.fullmatch(w) is not None for w in words), bool, len(words))
+        ids, starts, sizes = self.merges.encode(list(compress(words, is_plain)))
+        others = self._ids(list(compress(words, ~is_plain)))
+        other_sizes = np.fromiter(map(len, others), np.int64, len(others))
+        new_starts, new_sizes = np.empty(len(words), np.int64), np.empty(len(words), np.int64)
+        new_starts[is_plain], new_sizes[is_plain] = starts, sizes
+        new_starts[~is_plain], new_sizes[~is_plain] = len(ids) + np.cumsum(other_sizes) - other_sizes, other_sizes
+        self.starts = np.concatenate([self.starts, len(self.ids) + new_starts])
+        self.sizes = np.concatenate([self.sizes, new_sizes])
+        self.ids = np.concatenate([self.ids, ids, *others])
+        self.chars += sum(map(len, words))
+
     def encode(self, texts: Iterable[str]) -> list[bytes]:
         """Ids of each text as little-endian unsigned 32-bit integers."""
-        out, known = [], self.known
+        out = []
         for _, some in runs(list(texts)):
-            words = [WORD.findall(t) for t in some]
-            if len(known) > KEPT_WORDS:
-                known.clear()
-            new = set().union(*words).difference(known)
-            plain = [w for w in new if len(w) <= KEPT_CHARS and PLAIN.fullmatch(w)]
-            known.update(zip(plain, self.merges.encode(plain), strict=True))
-            others = list(new.difference(plain))
-            known.update(zip(others, self._ids(others), strict=True))
-            out += [b"".join(map(known.__getitem__, text)) for text in words]
-            for w in others:
-                if len(w) > KEPT_CHARS:
-                    del known[w]
+            if len(self.numbers) > KEPT_WORDS or self.chars > KEPT_CHARS:
+                self._forget()
+            words = [self.word.findall(t) for t in some]
+            n_words, known = np.fromiter(map(len, words), np.int64, len(words)), len(self.numbers)
+            numbers = np.fromiter(map(self.numbers.__getitem__, chain.from_iterable(words)), np.int64, n_words.sum())
+            del words
+            self._learn(list(islice(self.numbers, known, None)))
+            sizes = self.sizes[numbers]
+            ends = np.cumsum(sizes)
+            ids = self.ids[np.repeat(self.starts[numbers] - ends + sizes, sizes) + np.arange(sizes.sum())]
+            bounds = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(n_words)])].tolist()
+            out += [ids[start:end].tobytes() for start, end in pairwise(bounds)]
         return out
 
 
